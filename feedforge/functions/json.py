@@ -31,9 +31,11 @@ def closes_cleanly(text: Column) -> Column:
     The JSON reader stops at the end of the first value and ignores what
     follows, so ``{..}] junk`` inside brackets reads as a one-element array.
     Appending a second element exposes that: a text that closes the bracket
-    early yields the same count with or without it.
+    early yields the same count with or without it.  A text without any
+    ``]`` cannot close early, which spares most objects the second pass.
     """
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == F.lit(2)
+    count = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return (F.instr(text, "]") == 0) | (count == F.lit(2))
 
 
 def single_value(wrapped: Column, closed: Column) -> Column:
@@ -76,14 +78,16 @@ def is_json_null(node: Column) -> Column:
     return F.coalesce(F.is_variant_null(node), F.lit(False))
 
 
-def id_text(node: Column) -> Column:
+def id_text(node: Column, node_kind: Column | None = None) -> Column:
     """Identifier text: Unknown when absent, None for JSON null, strings as
-    they are, anything else as compact JSON text."""
+    they are, anything else as compact JSON text.  ``node_kind`` is
+    :func:`kind` of the node when already computed."""
+    k = node_kind if node_kind is not None else kind(node)
     as_string = F.try_variant_get(node, "$", "string")
     return (
-        F.when(node.isNull(), F.lit("Unknown"))
-        .when(F.is_variant_null(node), F.lit("None"))
-        .when(kind(node) == "string", as_string)
+        F.when(k.isNull(), F.lit("Unknown"))
+        .when(k == "null", F.lit("None"))
+        .when(k == "string", as_string)
         .otherwise(F.to_json(node))
     )
 
@@ -93,7 +97,8 @@ def strict_id_text(node: Column) -> Column:
     return F.when(node.isNotNull(), id_text(node))
 
 
-def amount_value(node: Column, absent: float | None = 0.0) -> Column:
+def amount_value(node: Column, absent: float | None = 0.0,
+                 node_kind: Column | None = None) -> Column:
     """Amount as a finite double, or SQL NULL when it does not convert.
 
     Absent gives ``absent``; JSON numbers convert; true and false give 1.0
@@ -101,7 +106,7 @@ def amount_value(node: Column, absent: float | None = 0.0) -> Column:
     exponent and surrounding white space.  JSON null, other text, arrays,
     objects and non-finite results do not convert.
     """
-    k = kind(node)
+    k = node_kind if node_kind is not None else kind(node)
     text = F.try_variant_get(node, "$", "string")
     from_text = F.when(
         F.regexp_like(text, F.lit(NUMERIC_TEXT)),
@@ -116,4 +121,4 @@ def amount_value(node: Column, absent: float | None = 0.0) -> Column:
     finite = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
     if absent is None:
         return finite
-    return F.when(node.isNull(), F.lit(float(absent))).otherwise(finite)
+    return F.when(k.isNull(), F.lit(float(absent))).otherwise(finite)

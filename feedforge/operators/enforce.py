@@ -18,7 +18,9 @@ to 0.0 when absent and must otherwise convert to a finite number.
 
 The payload is parsed once per row.  The parse sits inside a generator
 (``inline`` over a one-element array) so that filters on the extracted
-fields cannot be pushed beneath it and copy the parse.
+fields cannot be pushed beneath it and copy the parse; the classified
+columns leave through a second such generator, so a filter on them is
+evaluated on the finished values instead of re-deriving them.
 """
 
 from __future__ import annotations
@@ -75,59 +77,92 @@ def classify(parsed: DataFrame, doc: str = DOC, topic: str = "source_topic",
              text: str = "raw_payload") -> DataFrame:
     """Add ``shape``, ``user_id``, ``merchant_id``, ``amount`` and
     ``reject_reason`` (NULL for accepted rows) to rows that went through
-    :func:`parse_once`.  Drops the parsed document."""
-    root = F.col(doc)
-    shape = F.col("shape")
-
-    payload = J.member(root, "payload")
-    inner = F.coalesce(payload, root)
-    g_start, g_end, g_props = (J.member(inner, k) for k in ("start", "end", "properties"))
-    d_user, d_merchant = J.member(root, "user"), J.member(root, "merchant")
+    :func:`parse_once`.  Drops the parsed document.
 
+    Work is staged so that each variant node and its JSON type is computed
+    once per row; the optimizer keeps the stages apart because their
+    expressions are not cheap to repeat.
+    """
+    root = F.col(doc)
+    c = F.col
+    s1 = parsed.select(
+        "*",
+        J.is_object(root).alias("_is_obj"),
+        J.member(root, "payload").alias("_payload"),
+        J.member(root, "tx_id").isNotNull().alias("_has_tx"),
+    )
+    shape = (
+        F.when(~c("_is_obj"), F.lit(None).cast("string"))
+        .when((c(topic) == GRAPH_TOPIC) | c("_payload").isNotNull(), F.lit(GRAPH))
+        .when((c(topic) == DOCUMENT_TOPIC) | c("_has_tx"), F.lit(DOCUMENT))
+        .otherwise(F.lit(KEYVALUE))
+    )
+    s2 = s1.select("*", shape.alias("shape"))
+    graph, document = c("shape") == GRAPH, c("shape") == DOCUMENT
+    inner = F.coalesce(c("_payload"), root)
+    s3 = s2.select(
+        "*",
+        F.when(graph, J.member(inner, "start")).alias("_start"),
+        F.when(graph, J.member(inner, "end")).alias("_end"),
+        F.when(graph, J.member(inner, "properties")).alias("_props"),
+        F.when(document, J.member(root, "user")).alias("_user"),
+        F.when(document, J.member(root, "merchant")).alias("_merchant"),
+    )
     containers_ok = (
-        F.when(shape == GRAPH,
-               _ok_container(payload) & _ok_container(g_start)
-               & _ok_container(g_end) & _ok_container(g_props))
-        .when(shape == DOCUMENT, _ok_container(d_user) & _ok_container(d_merchant))
+        F.when(graph, _ok_container(c("_payload")) & _ok_container(c("_start"))
+               & _ok_container(c("_end")) & _ok_container(c("_props")))
+        .when(document, _ok_container(c("_user")) & _ok_container(c("_merchant")))
         .otherwise(F.lit(True))
     )
     user_node = (
-        F.when(shape == GRAPH, J.member(g_start, "id"))
-        .when(shape == DOCUMENT,
-              F.coalesce(J.member(d_user, "id"), J.member(root, "user_id")))
+        F.when(graph, J.member(c("_start"), "id"))
+        .when(document, F.coalesce(J.member(c("_user"), "id"), J.member(root, "user_id")))
         .otherwise(J.member(root, "user_id"))
     )
     merchant_node = (
-        F.when(shape == GRAPH, J.member(g_end, "id"))
-        .when(shape == DOCUMENT,
-              F.coalesce(J.member(d_merchant, "name"), J.member(root, "merchant_id")))
+        F.when(graph, J.member(c("_end"), "id"))
+        .when(document, F.coalesce(J.member(c("_merchant"), "name"),
+                                   J.member(root, "merchant_id")))
         .otherwise(J.member(root, "merchant_id"))
     )
-    amount_node = F.when(shape == GRAPH, J.member(g_props, "amount")) \
-                   .otherwise(J.member(root, "amount"))
-
-    staged = (
-        parsed
-        .withColumn("shape", F.when(J.is_object(root), shape_of(root, F.col(topic))))
-        .withColumn("_containers_ok", containers_ok)
-        .withColumn("user_id", J.id_text(user_node))
-        .withColumn("merchant_id", J.id_text(merchant_node))
-        .withColumn("amount", J.amount_value(amount_node))
+    amount_node = F.when(graph, J.member(c("_props"), "amount")).otherwise(J.member(root, "amount"))
+    s4 = s3.select(
+        "*",
+        containers_ok.alias("_containers_ok"),
+        user_node.alias("_un"), merchant_node.alias("_mn"), amount_node.alias("_an"),
+    )
+    s5 = s4.select("*", J.kind(c("_un")).alias("_uk"), J.kind(c("_mn")).alias("_mk"),
+                   J.kind(c("_an")).alias("_ak"))
+    s6 = s5.select(
+        "*",
+        J.id_text(c("_un"), c("_uk")).alias("_user_id"),
+        J.id_text(c("_mn"), c("_mk")).alias("_merchant_id"),
+        J.amount_value(c("_an"), node_kind=c("_ak")).alias("_amount"),
     )
     reason = (
-        F.when(F.col(text).isNull(), F.lit(NULL_PAYLOAD))
+        F.when(c(text).isNull(), F.lit(NULL_PAYLOAD))
         .when(root.isNull(), F.lit(INVALID_JSON))
-        .when(F.col("shape").isNull(), F.lit(NOT_OBJECT))
-        .when(~F.col("_containers_ok"), F.lit(BAD_CONTAINER))
-        .when(F.col("amount").isNull(), F.lit(BAD_AMOUNT))
+        .when(~c("_is_obj"), F.lit(NOT_OBJECT))
+        .when(~c("_containers_ok"), F.lit(BAD_CONTAINER))
+        .when(c("_amount").isNull(), F.lit(BAD_AMOUNT))
     )
-    accepted = reason.isNull()
-    return (
-        staged.withColumn("reject_reason", reason)
-        .withColumn("user_id", F.when(accepted, F.col("user_id")))
-        .withColumn("merchant_id", F.when(accepted, F.col("merchant_id")))
-        .withColumn("amount", F.when(accepted, F.col("amount")))
-        .drop(doc, "_containers_ok")
+    s7 = s6.select("*", reason.alias("reject_reason"))
+    ok = c("reject_reason").isNull()
+    helpers = ["_is_obj", "_payload", "_has_tx", "_start", "_end", "_props", "_user",
+               "_merchant", "_containers_ok", "_un", "_mn", "_an", "_uk", "_mk", "_ak",
+               "_user_id", "_merchant_id", "_amount", doc]
+    keep = [x for x in parsed.columns if x not in (doc, "shape", "user_id", "merchant_id",
+                                                  "amount", "reject_reason")]
+    keep = [x for x in keep if x not in helpers]
+    return s7.select(
+        *keep,
+        F.inline(F.array(F.struct(
+            c("shape").alias("shape"),
+            F.when(ok, c("_user_id")).alias("user_id"),
+            F.when(ok, c("_merchant_id")).alias("merchant_id"),
+            F.when(ok, c("_amount")).alias("amount"),
+            c("reject_reason").alias("reject_reason"),
+        ))),
     )
 
 

@@ -59,3 +59,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def landing_scan(spark: SparkSession, path: str) -> DataFrame:
     """Every landed row of a landing folder, repeated rows kept."""
     return read_parquet(spark, path, LANDING)
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch.
+
+    A file stream watches a folder; a table stored as a single file is
+    watched through a glob pattern that matches only that file.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path

@@ -43,3 +43,8 @@ def sf_mid(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="feedforge-test-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")

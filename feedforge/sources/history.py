@@ -22,6 +22,9 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "timestampFormat": SECONDS_FORMAT,
     "encoding": "UTF-8",
+    # Padding in ids is data: keep it on write and on read.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 _CSV_TEXT = StructType([StructField(c, StringType()) for c in HISTORY_COLUMNS])

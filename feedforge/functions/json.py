@@ -98,13 +98,15 @@ def strict_id_text(node: Column) -> Column:
 
 
 def amount_value(node: Column, absent: float | None = 0.0,
-                 node_kind: Column | None = None) -> Column:
+                 node_kind: Column | None = None, check_finite: bool = True) -> Column:
     """Amount as a finite double, or SQL NULL when it does not convert.
 
     Absent gives ``absent``; JSON numbers convert; true and false give 1.0
     and 0.0; text converts when it is a decimal number with optional sign and
     exponent and surrounding white space.  JSON null, other text, arrays,
-    objects and non-finite results do not convert.
+    objects and non-finite results do not convert.  With ``check_finite``
+    false the caller applies :func:`finite_or_null` in a later projection, so
+    the conversion is evaluated once rather than once per test.
     """
     k = node_kind if node_kind is not None else kind(node)
     text = F.try_variant_get(node, "$", "string")
@@ -118,7 +120,14 @@ def amount_value(node: Column, absent: float | None = 0.0,
               F.when(F.try_variant_get(node, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
         .when(k == "string", from_text)
     )
-    finite = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    if not check_finite:
+        return value if absent is None else F.when(k.isNull(), F.lit(float(absent))).otherwise(value)
+    finite = finite_or_null(value)
     if absent is None:
         return finite
     return F.when(k.isNull(), F.lit(float(absent))).otherwise(finite)
+
+
+def finite_or_null(value: Column) -> Column:
+    """``value`` unless it is NaN or infinite."""
+    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)

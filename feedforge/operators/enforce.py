@@ -137,8 +137,9 @@ def classify(parsed: DataFrame, doc: str = DOC, topic: str = "source_topic",
         "*",
         J.id_text(c("_un"), c("_uk")).alias("_user_id"),
         J.id_text(c("_mn"), c("_mk")).alias("_merchant_id"),
-        J.amount_value(c("_an"), node_kind=c("_ak")).alias("_amount"),
+        J.amount_value(c("_an"), node_kind=c("_ak"), check_finite=False).alias("_amount_raw"),
     )
+    s6 = s6.select("*", J.finite_or_null(c("_amount_raw")).alias("_amount"))
     reason = (
         F.when(c(text).isNull(), F.lit(NULL_PAYLOAD))
         .when(root.isNull(), F.lit(INVALID_JSON))
@@ -150,7 +151,7 @@ def classify(parsed: DataFrame, doc: str = DOC, topic: str = "source_topic",
     ok = c("reject_reason").isNull()
     helpers = ["_is_obj", "_payload", "_has_tx", "_start", "_end", "_props", "_user",
                "_merchant", "_containers_ok", "_un", "_mn", "_an", "_uk", "_mk", "_ak",
-               "_user_id", "_merchant_id", "_amount", doc]
+               "_user_id", "_merchant_id", "_amount_raw", "_amount", doc]
     keep = [x for x in parsed.columns if x not in (doc, "shape", "user_id", "merchant_id",
                                                   "amount", "reject_reason")]
     keep = [x for x in keep if x not in helpers]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedforge.functions.json import NUMERIC_TEXT
 from feedforge.functions.money import sum_cents
+from feedforge.session import ensure_checkpoint_dir
 
 MAX_CUSTOMERS = 50
 ACCESSED_FROM = "ACCESSED_FROM"
@@ -87,33 +88,38 @@ def shared_ip_bursts(edges: DataFrame, seconds: int = BURST_SECONDS,
 
 
 def identity_clusters(edges: DataFrame, vertices: DataFrame,
-                      max_customers: int = MAX_CUSTOMERS, max_rounds: int = 100) -> DataFrame:
+                      max_customers: int = MAX_CUSTOMERS) -> DataFrame:
     """Connected components of customers linked by shared identifiers.
 
     Minimum-label propagation over the customer-identifier graph: every
-    round, each identifier takes the smallest label of its customers and
-    each customer the smallest label of its identifiers.  Rounds stop when no
-    label changes; the lineage is cut every round with a reliable checkpoint
-    so a lost executor recomputes one round, not the whole history.
+    round, each identifier takes the smallest label of its customers, each
+    customer the smallest label offered, and then the label of its label
+    (a jump that shortens long chains, so rounds grow with the logarithm of
+    a cluster's diameter rather than the diameter).  Rounds run until no
+    label changes; each round's labels are a reliable checkpoint, so a lost
+    executor recomputes one round, not the whole history.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     links = usable_links(edges, max_customers).select(
         F.col("src").alias("customer_id"), F.concat_ws("\u0001", "type", "dst").alias("ident"))
     customers = (vertices.filter(F.col("label") == "Customer").select(F.col("id").alias("customer_id"))
                  .unionByName(edges.select(F.col("src").alias("customer_id"))).distinct())
     labels = customers.withColumn("cluster_id", F.col("customer_id")).checkpoint()
     links = links.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         ident_label = links.join(labels, "customer_id").groupBy("ident").agg(
             F.min("cluster_id").alias("_l"))
         offered = links.join(ident_label, "ident").groupBy("customer_id").agg(
             F.min("_l").alias("_offer"))
-        updated = labels.join(offered, "customer_id", "left").select(
-            "customer_id",
-            F.least("cluster_id", F.coalesce("_offer", "cluster_id")).alias("cluster_id"),
-            (F.coalesce(F.col("_offer") < F.col("cluster_id"), F.lit(False))).alias("_changed"),
+        stepped = labels.join(offered, "customer_id", "left").select(
+            "customer_id", F.least("cluster_id", F.coalesce("_offer", "cluster_id")).alias("_new"),
+            F.col("cluster_id").alias("_old"))
+        hop = stepped.select(F.col("customer_id").alias("_new"), F.col("_new").alias("_hop"))
+        updated = stepped.join(hop, "_new", "left").select(
+            "customer_id", F.least("_new", F.coalesce("_hop", "_new")).alias("cluster_id"), "_old"
         ).checkpoint()
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
+        changed = updated.filter(F.col("cluster_id") != F.col("_old")).limit(1).count()
+        labels = updated.drop("_old")
         if changed == 0:
             break
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))

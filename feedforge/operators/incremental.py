@@ -58,8 +58,13 @@ def unprocessed_rows(landing: DataFrame, *skip_sets: DataFrame) -> DataFrame:
 
 
 def distinct_ids(rows: DataFrame) -> DataFrame:
-    """One row per id; rows sharing an id are exact replays of one another."""
-    return rows.dropDuplicates(["raw_ref_id"])
+    """One row per id.
+
+    The id is a digest of the position, topic, payload and landing time, so
+    rows sharing it are exact replays, equal in every column; a plain
+    ``distinct`` keeps one of each with a hash aggregation.
+    """
+    return rows.distinct()
 
 
 def next_batch(unprocessed: DataFrame, n: int = 10) -> DataFrame:

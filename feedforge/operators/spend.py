@@ -73,15 +73,14 @@ def user_velocity(tx: DataFrame, threshold: int = 3) -> DataFrame:
     context only, the next one; a range frame inside each (user, bucket)
     group then sees exactly the rows it needs.  Groups hold at most two hours
     of one user, so a very active user is spread over many tasks instead of
-    one.
+    one.  The two roles come from one generator, so the input is read once.
     """
     micros = F.unix_micros(F.col("event_ts"))
     bucket = F.floor(micros / F.lit(HOUR_MICROS))
-    base = tx.select(*POSITION, "user_id", "event_ts", "amount",
-                     micros.alias("_t"), bucket.alias("_b"))
-    own = base.withColumn("_own", F.lit(True))
-    context = base.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(context)
+    roles = F.array(F.struct(bucket.alias("_b"), F.lit(True).alias("_own")),
+                    F.struct((bucket + 1).alias("_b"), F.lit(False).alias("_own")))
+    both = tx.select(*POSITION, "user_id", "event_ts", "amount", micros.alias("_t"),
+                     F.inline(roles))
     w = (Window.partitionBy("user_id", "_b").orderBy("_t")
          .rangeBetween(-HOUR_MICROS, Window.currentRow))
     counted = both.select(

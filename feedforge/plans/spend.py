@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.operators import spend as S
 from feedforge.operators.transactions import real_users, transactions
-from feedforge.session import prepare_session
+from feedforge.session import prepare_session, staged
 from feedforge.sources.tables import read_table
 
 
@@ -21,7 +21,8 @@ def merchant_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def amount_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return S.amount_anomalies(_tx(spark, root))
+    """Quartiles and the flagged rows both read the transactions: staged once."""
+    return S.amount_anomalies(staged(_tx(spark, root)))
 
 
 def user_velocity(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +46,7 @@ def amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heavy_users_approx(spark: SparkSession, root: str) -> DataFrame:
-    return S.heavy_users_approx(_tx(spark, root))
+    return S.heavy_users_approx(staged(_tx(spark, root)))
 
 
 def transaction_graph(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results, not just speed:
 #  - timestamps are formatted and bucketed into days and hours in UTC;
@@ -45,6 +45,28 @@ def _checkpoint_root(spark: SparkSession) -> str | None:
     return jsc_dir or None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder; a local session without one gets a private one."""
+    root = _checkpoint_root(spark)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="feedforge-")
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Used where a job reads the same derived rows in several branches, so the
+    payloads are parsed once rather than once per branch, and a lost
+    executor recomputes from the staged rows instead of from the raw input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's sinks, checkpoints and staged tables.
 
@@ -53,15 +75,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     session without that setting falls back to a private temporary folder,
     which it then also registers as the checkpoint folder.
     """
-    root = _checkpoint_root(spark)
-    if root is None:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="feedforge-")
-        spark.sparkContext.setCheckpointDir(root)
+    root = ensure_checkpoint_dir(spark)
     path = f"{root.rstrip('/')}/feedforge/{name}-{uuid.uuid4().hex[:12]}"
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)

@@ -51,9 +51,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text to parse; their scans are spread over
+# the cores when the storage gives too few partitions.
+JSON_TABLES = {"landed_messages", "feed_records", "model_replies", "session_entries"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the stored tables under ``root`` (``<root>/<name>.parquet``)."""
-    return spread(read_parquet(spark, table_path(root, name), TABLES[name]))
+    df = read_parquet(spark, table_path(root, name), TABLES[name])
+    return spread(df) if name in JSON_TABLES else df
 
 
 def landing_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -177,3 +177,14 @@ def test_shared_links_on_the_seed_case(spark):
         ("IP1", "IPAddress", {}), ("D1", "Device", {})], "id string, label string, properties map<string,string>")
     rows = ID.shared_identifier_links(edges, vertices).collect()
     assert [tuple(r) for r in rows] == [("C1", "C2", 1, 0, 0.1, 0.85)]
+
+
+def test_clusters_close_a_long_chain(spark):
+    # A chain C000 - C001 - ... - C199 through devices shared by neighbours.
+    edges = [("C%03d" % i, "D%03d" % i, "REGISTERED_DEVICE", None) for i in range(200)]
+    edges += [("C%03d" % (i + 1), "D%03d" % i, "REGISTERED_DEVICE", None) for i in range(199)]
+    e = spark.createDataFrame(edges, "src string, dst string, type string, ts timestamp")
+    v = spark.createDataFrame([("C999", "Customer", {})], "id string, label string, properties map<string,string>")
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in ID.identity_clusters(e, v).collect()}
+    assert got["C999"] == ("C999", 1)
+    assert {got["C%03d" % i] for i in range(200)} == {("C000", 200)}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # Anchored Markdown fences: an opening run of three backticks, with an
 # optional language tag of letters that ends its line, and a closing run of
 # three backticks.
-OPENING_FENCE = r"^```(?:[A-Za-z]+(?=\s|$))?"
+OPENING_FENCE = r"^```(?:[A-Za-z]+(?=[ \t]*(?:\r?\n|$)))?"
 CLOSING_FENCE = r"```$"
 EDGE_SPACE = r"^\s+|\s+$"
 

@@ -1,8 +1,8 @@
 """The curated history table, in Parquet (default) or headed CSV.
 
 Appends never rewrite earlier rows.  A CSV history keeps one header line:
-the first write creates it, later appends add rows only, and reads declare
-the five columns instead of inferring them.
+the first write creates it in a file of its own, every batch appends rows
+only, and reads declare the five columns instead of inferring them.
 """
 
 from __future__ import annotations
@@ -69,6 +69,9 @@ def history_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         rows.write.mode("append").parquet(path)
         return
     spark = df.sparkSession
-    header = not _has_rows(spark, path)
-    (rows.write.mode("append").options(**CSV_OPTIONS)
-     .option("header", "true" if header else "false").csv(path))
+    if not _has_rows(spark, path):
+        # The folder's one header line, in a file of its own; the rows of every
+        # batch, the first included, are then written in parallel without one.
+        (spark.createDataFrame([], _CSV_TEXT).coalesce(1).write.mode("append")
+         .options(**CSV_OPTIONS).option("header", "true").csv(path))
+    rows.write.mode("append").options(**CSV_OPTIONS).option("header", "false").csv(path)

@@ -46,6 +46,11 @@ REJECT_CATEGORIES = [NULL_PAYLOAD, INVALID_JSON, NOT_OBJECT, BAD_CONTAINER, BAD_
 
 DOC = "_doc"
 
+# Keys read from the root object, and from the graph's inner object.
+ROOT_FIELDS = ("struct<payload:variant,tx_id:variant,user:variant,merchant:variant,"
+               "user_id:variant,merchant_id:variant,amount:variant>")
+GRAPH_FIELDS = "struct<start:variant,end:variant,properties:variant>"
+
 
 def parse_once(df: DataFrame, text: str = "raw_payload", into: str = DOC) -> DataFrame:
     """Add ``into``: the VARIANT of ``text`` when it is exactly one JSON value."""
@@ -85,11 +90,18 @@ def classify(parsed: DataFrame, doc: str = DOC, topic: str = "source_topic",
     """
     root = F.col(doc)
     c = F.col
+    # One cast per level reads every key the rules need; absent keys give
+    # SQL NULL, JSON null gives a variant null, and a non-object gives a NULL
+    # struct.  Field names match case-sensitively.
+    top = F.try_variant_get(root, "$", ROOT_FIELDS)
     s1 = parsed.select(
         "*",
-        J.is_object(root).alias("_is_obj"),
-        J.member(root, "payload").alias("_payload"),
-        J.member(root, "tx_id").isNotNull().alias("_has_tx"),
+        top.isNotNull().alias("_is_obj"),
+        top["payload"].alias("_payload"),
+        top["tx_id"].isNotNull().alias("_has_tx"),
+        top["user"].alias("_user_c"), top["merchant"].alias("_merchant_c"),
+        top["user_id"].alias("_flat_user"), top["merchant_id"].alias("_flat_merchant"),
+        top["amount"].alias("_flat_amount"),
     )
     shape = (
         F.when(~c("_is_obj"), F.lit(None).cast("string"))
@@ -102,30 +114,32 @@ def classify(parsed: DataFrame, doc: str = DOC, topic: str = "source_topic",
     inner = F.coalesce(c("_payload"), root)
     s3 = s2.select(
         "*",
-        F.when(graph, J.member(inner, "start")).alias("_start"),
-        F.when(graph, J.member(inner, "end")).alias("_end"),
-        F.when(graph, J.member(inner, "properties")).alias("_props"),
-        F.when(document, J.member(root, "user")).alias("_user"),
-        F.when(document, J.member(root, "merchant")).alias("_merchant"),
+        F.when(graph, F.try_variant_get(inner, "$", GRAPH_FIELDS)).alias("_inner"),
+        F.when(graph, c("_payload").isNull() | J.is_object(c("_payload"))).alias("_inner_ok"),
+    ).select(
+        "*",
+        c("_inner")["start"].alias("_start"), c("_inner")["end"].alias("_end"),
+        c("_inner")["properties"].alias("_props"),
+        F.when(document, c("_user_c")).alias("_user"),
+        F.when(document, c("_merchant_c")).alias("_merchant"),
     )
     containers_ok = (
-        F.when(graph, _ok_container(c("_payload")) & _ok_container(c("_start"))
+        F.when(graph, c("_inner_ok") & _ok_container(c("_start"))
                & _ok_container(c("_end")) & _ok_container(c("_props")))
         .when(document, _ok_container(c("_user")) & _ok_container(c("_merchant")))
         .otherwise(F.lit(True))
     )
     user_node = (
         F.when(graph, J.member(c("_start"), "id"))
-        .when(document, F.coalesce(J.member(c("_user"), "id"), J.member(root, "user_id")))
-        .otherwise(J.member(root, "user_id"))
+        .when(document, F.coalesce(J.member(c("_user"), "id"), c("_flat_user")))
+        .otherwise(c("_flat_user"))
     )
     merchant_node = (
         F.when(graph, J.member(c("_end"), "id"))
-        .when(document, F.coalesce(J.member(c("_merchant"), "name"),
-                                   J.member(root, "merchant_id")))
-        .otherwise(J.member(root, "merchant_id"))
+        .when(document, F.coalesce(J.member(c("_merchant"), "name"), c("_flat_merchant")))
+        .otherwise(c("_flat_merchant"))
     )
-    amount_node = F.when(graph, J.member(c("_props"), "amount")).otherwise(J.member(root, "amount"))
+    amount_node = F.when(graph, J.member(c("_props"), "amount")).otherwise(c("_flat_amount"))
     s4 = s3.select(
         "*",
         containers_ok.alias("_containers_ok"),
@@ -149,7 +163,9 @@ def classify(parsed: DataFrame, doc: str = DOC, topic: str = "source_topic",
     )
     s7 = s6.select("*", reason.alias("reject_reason"))
     ok = c("reject_reason").isNull()
-    helpers = ["_is_obj", "_payload", "_has_tx", "_start", "_end", "_props", "_user",
+    helpers = ["_is_obj", "_payload", "_has_tx", "_user_c", "_merchant_c", "_flat_user",
+               "_flat_merchant", "_flat_amount", "_inner", "_inner_ok",
+               "_start", "_end", "_props", "_user",
                "_merchant", "_containers_ok", "_un", "_mn", "_an", "_uk", "_mk", "_ak",
                "_user_id", "_merchant_id", "_amount_raw", "_amount", doc]
     keep = [x for x in parsed.columns if x not in (doc, "shape", "user_id", "merchant_id",

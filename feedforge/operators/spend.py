@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions.money import cents, sum_cents
+from feedforge.operators.ordering import exact_quantiles
 from feedforge.operators.transactions import DEFAULTED_IDS, POSITION
 
 HOUR_MICROS = 3_600_000_000
@@ -38,14 +39,11 @@ def graph_vertices_of(edges: DataFrame) -> DataFrame:
 def user_quartiles(tx: DataFrame) -> DataFrame:
     """Exact continuous Q1 and Q3 of each real user's amounts.
 
-    ``percentile`` aggregates partially before the shuffle, holding a
-    histogram of distinct amounts per user rather than the rows, so a very
-    active user does not pull all of its rows into one task.
+    Computed by :func:`exact_quantiles`, so the amounts of a very active user
+    are ranked by many tasks rather than gathered into one.
     """
     real = tx.filter(~F.col("user_id").isin(DEFAULTED_IDS))
-    q = F.percentile(F.col("amount"), F.array(F.lit(0.25), F.lit(0.75)))
-    return real.groupBy("user_id").agg(q.alias("_q")).select(
-        "user_id", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    return exact_quantiles(real, "user_id", "amount", {"q1": 0.25, "q3": 0.75})
 
 
 def amount_anomalies(tx: DataFrame) -> DataFrame:

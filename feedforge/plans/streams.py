@@ -32,6 +32,14 @@ def _landing_source(spark: SparkSession, root: str) -> str:
     return stream_path(spark, table_path(root, "landed_messages"))
 
 
+def _landing_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The stored landing table as a stream; a single-file table is spread over the cores."""
+    source = _landing_source(spark, root)
+    single = source != table_path(root, "landed_messages")
+    return AG.landing_stream(spark, source,
+                             spread_to=spark.sparkContext.defaultParallelism if single else None)
+
+
 def land_stream(spark: SparkSession, root: str) -> DataFrame:
     """Land the pending broker records; the landing folder read back."""
     prepare_session(spark)
@@ -54,7 +62,7 @@ def curate_incremental(spark: SparkSession, root: str) -> DataFrame:
 def velocity_stream(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     out = work_dir(spark, "velocity-stream")
-    landing = AG.landing_stream(spark, _landing_source(spark, root))
+    landing = _landing_stream(spark, root)
     run(lambda: AG.start_velocity(landing, f"{out}/out", f"{out}/checkpoint"))
     return AG.current_totals(spark, f"{out}/out", _schema(spark, VELOCITY_COLUMNS),
                              ["user_id", "window_start"])
@@ -63,7 +71,7 @@ def velocity_stream(spark: SparkSession, root: str) -> DataFrame:
 def merchant_spend_stream(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     out = work_dir(spark, "merchant-stream")
-    landing = AG.landing_stream(spark, _landing_source(spark, root))
+    landing = _landing_stream(spark, root)
     run(lambda: AG.start_merchant_spend(landing, f"{out}/out", f"{out}/checkpoint"))
     return AG.current_totals(spark, f"{out}/out", _schema(spark, MERCHANT_COLUMNS),
                              ["merchant_id"])
@@ -72,6 +80,6 @@ def merchant_spend_stream(spark: SparkSession, root: str) -> DataFrame:
 def user_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     out = work_dir(spark, "session-stream")
-    landing = AG.landing_stream(spark, _landing_source(spark, root))
+    landing = _landing_stream(spark, root)
     run(lambda: AG.start_user_sessions(landing, f"{out}/out", f"{out}/checkpoint"))
-    return AG.current_snapshot(spark, f"{out}/out", _schema(spark, SESSION_COLUMNS))
+    return AG.current_sessions(spark, f"{out}/out", _schema(spark, SESSION_COLUMNS))

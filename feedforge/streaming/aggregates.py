@@ -9,9 +9,14 @@ and the newest value of each key is current.
 
 from __future__ import annotations
 
+import decimal
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from feedforge.functions.money import cents
@@ -21,15 +26,21 @@ from feedforge.schemas import LANDING
 from feedforge.streaming.common import latest_per_key, read_batches, write_batch
 
 WINDOW = "10 minutes"
-SESSION_GAP = "30 minutes"
 
 
-def landing_stream(spark: SparkSession, landing_path: str,
-                   max_files: int | None = None) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_path: str, max_files: int | None = None,
+                   spread_to: int | None = None) -> DataFrame:
+    """The landing folder as a stream.
+
+    ``spread_to`` spreads each micro-batch over that many partitions, for a
+    source whose batches arrive as a few large files (a single file is read
+    by one task, which would leave every JSON parse to one core).
+    """
     reader = spark.readStream.schema(LANDING)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(landing_path)
+    stream = reader.parquet(landing_path)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def transaction_stream(landing: DataFrame) -> DataFrame:
@@ -69,27 +80,82 @@ def start_merchant_spend(landing: DataFrame, out: str, checkpoint: str) -> Strea
     return _start(flat, out, checkpoint, "update")
 
 
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+SESSION_STATE = ("starts array<bigint>, lasts array<bigint>, counts array<bigint>, "
+                 "totals array<string>")
+SESSION_ROWS = ("user_id string, _start bigint, _last bigint, tx_count bigint, _total string")
+
+
+def merge_sessions(starts, lasts, counts, totals, gap: int = SESSION_GAP_MICROS):
+    """Merge intervals (first and last event time, count, exact total) whose
+    gap is at most ``gap``; inputs need not be sorted.  Returns the merged
+    lists in time order."""
+    if len(starts) == 0:
+        return [], [], [], []
+    order = np.lexsort((np.asarray(lasts, dtype=np.int64), np.asarray(starts, dtype=np.int64)))
+    s = np.asarray(starts, dtype=np.int64)[order]
+    e = np.asarray(lasts, dtype=np.int64)[order]
+    n = np.asarray(counts, dtype=np.int64)[order]
+    t = [decimal.Decimal(totals[i]) for i in order]
+    reach = np.maximum.accumulate(e)
+    breaks = np.concatenate(([True], s[1:] - reach[:-1] > gap))
+    ids = np.cumsum(breaks) - 1
+    k = int(ids[-1]) + 1
+    out_s = s[breaks]
+    out_e = np.zeros(k, dtype=np.int64)
+    np.maximum.at(out_e, ids, e)
+    out_n = np.bincount(ids, weights=n, minlength=k).astype(np.int64)
+    out_t = [decimal.Decimal(0)] * k
+    with decimal.localcontext() as ctx:
+        ctx.prec = 60
+        for i, v in zip(ids, t):
+            out_t[i] += v
+    return out_s.tolist(), out_e.tolist(), out_n.tolist(), [str(v) for v in out_t]
+
+
+def _session_update(key, frames, state):
+    if state.exists:
+        starts, lasts, counts, totals = (list(x) for x in state.get)
+    else:
+        starts, lasts, counts, totals = [], [], [], []
+    for pdf in frames:
+        starts += pdf["_t"].tolist()
+        lasts += pdf["_t"].tolist()
+        counts += [1] * len(pdf)
+        totals += pdf["_c"].tolist()
+    merged = merge_sessions(starts, lasts, counts, totals)
+    state.update(merged)
+    yield pd.DataFrame({"user_id": [key[0]] * len(merged[0]), "_start": merged[0],
+                        "_last": merged[1], "tx_count": merged[2], "_total": merged[3]})
+
+
 def start_user_sessions(landing: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Activity sessions: transactions of a user with gaps of at most thirty minutes.
+    """Activity sessions: a user's transactions with gaps of at most thirty minutes.
 
-    Session windows merge as late rows arrive, which Spark supports in
-    complete mode; each micro-batch writes the full current set.
+    Each user's sessions are kept in streaming state and merged with the
+    user's new rows (a late row can join or bridge sessions).  A micro-batch
+    writes the current sessions of the users it touched; the newest batch
+    of each user is current.
     """
-    agg = user_stream(landing).groupBy(F.session_window("event_ts", SESSION_GAP), "user_id").agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum(cents(F.col("amount"))).alias("amount_total"))
-    flat = agg.select("user_id", F.col("session_window.start").alias("session_start"),
-                      F.col("session_window.end").alias("session_end"), "tx_count",
-                      F.col("amount_total").cast("decimal(38,2)").alias("amount_total"))
-    return _start(flat, out, checkpoint, "complete")
+    rows = user_stream(landing).select(
+        "user_id", F.unix_micros("event_ts").alias("_t"),
+        cents(F.col("amount")).cast("string").alias("_c"))
+    sessions = rows.groupBy("user_id").applyInPandasWithState(
+        _session_update, SESSION_ROWS, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+    flat = sessions.select(
+        "user_id", F.timestamp_micros("_start").alias("session_start"),
+        F.timestamp_micros(F.col("_last") + SESSION_GAP_MICROS).alias("session_end"),
+        "tx_count", F.col("_total").cast("decimal(38,2)").alias("amount_total"))
+    return _start(flat, out, checkpoint, "update")
+
+
+def current_sessions(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """Sessions of each user as written by the newest batch that touched the user."""
+    rows = read_batches(spark, out, schema)
+    newest = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["user_id", "batch_id"]).drop("batch_id")
 
 
 def current_totals(spark: SparkSession, out: str, schema: StructType, keys: list[str]) -> DataFrame:
     """The current value of every key of an update-mode output."""
     return latest_per_key(read_batches(spark, out, schema), keys)
-
-
-def current_snapshot(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
-    """The newest complete-mode output."""
-    rows = read_batches(spark, out, schema)
-    newest = rows.select(F.max("batch_id")).scalar()
-    return rows.filter(F.col("batch_id") == newest).drop("batch_id")

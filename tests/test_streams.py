@@ -115,14 +115,22 @@ def test_aggregate_streams_equal_batch(spark, sf_mid, scratch):
              F.col("window.end").alias("window_end"), "tx_count", "amount_total")
     assert_same(rows_of_spark(velocity), rows_of_spark(expected))
 
-    sessions = AG.current_snapshot(spark, f"{scratch}/s", schema(SESSION_COLUMNS)).collect()
+    sessions = AG.current_sessions(spark, f"{scratch}/s", schema(SESSION_COLUMNS)).collect()
     by_user = {}
     for r in users.select("user_id", "event_ts").collect():
         by_user.setdefault(r.user_id, []).append(r.event_ts)
     gap = dt.timedelta(minutes=30)
-    expected_sessions = 0
-    for times in by_user.values():
+    expected = set()
+    for user, times in by_user.items():
         times.sort()
-        expected_sessions += 1 + sum(1 for a, b in zip(times, times[1:]) if b - a > gap)
-    assert len(sessions) == expected_sessions
+        first = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - prev > gap:
+                expected.add((user, first, prev + gap, n))
+                first, n = t, 0
+            prev = t
+            n += 1
+        expected.add((user, first, prev + gap, n))
+    assert {(r.user_id, r.session_start, r.session_end, r.tx_count) for r in sessions} == expected
     assert sum(r.tx_count for r in sessions) == users.count()

@@ -1,36 +1,49 @@
-"""Batch-id keyed output folders shared by the streaming jobs."""
+"""Batch-id keyed output folders shared by the streaming jobs.
+
+A micro-batch writes its rows to ``<out>/batch_id=<n>/attempt=<stamp>``, a
+folder no earlier attempt used, so nothing is overwritten or deleted.
+Readers take, for each batch id, the newest attempt that committed: a batch
+replayed after a failure therefore counts once, with the rows of its last
+complete attempt.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from feedforge.sources.tables import read_parquet
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def batch_folder(out: str, batch_id: int) -> str:
-    return f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replay of the batch replaces them."""
-    df.write.mode("overwrite").parquet(batch_folder(out, batch_id))
+    """Write one micro-batch's rows as a new attempt of that batch."""
+    df.write.mode("errorifexists").parquet(batch_folder(out, batch_id))
 
 
 def read_batches(spark: SparkSession, out: str, schema: StructType,
                  before: int | None = None) -> DataFrame:
-    """All rows written by earlier batches (optionally only batches < ``before``)."""
-    full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
+    """Rows of the newest attempt of every batch (optionally batches < ``before``)."""
+    full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType()),
+                                       StructField(ATTEMPT_COLUMN, StringType())])
     rows = read_parquet(spark, out, full)
     if before is not None:
         rows = rows.filter(F.col(BATCH_COLUMN) < before)
-    return rows
+    newest = rows.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return rows.join(newest, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:

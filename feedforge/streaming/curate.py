@@ -19,7 +19,7 @@ def start_curation(spark: SparkSession, landing_path: str, base_history: DataFra
     """Curate the landing folder as a stream into ``out/history`` and ``out/quarantine``.
 
     Each micro-batch skips ids in the base history and in what earlier
-    batches wrote, then overwrites its own batch folders, so reprocessing a
+    batches wrote, then writes a new attempt of its batch folders, so reprocessing a
     batch after a failure gives the same rows.  ``structured_at`` is the
     micro-batch time, which the checkpoint records, in whole seconds.
     """

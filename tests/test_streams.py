@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from feedforge.operators import spend as S
 from feedforge.operators.transactions import real_users, transactions
-from feedforge.schemas import LANDING
+from feedforge.schemas import HISTORY, LANDING
 from feedforge.sources.tables import read_parquet, read_table
 from feedforge.streaming import aggregates as AG
-from feedforge.streaming.common import run
+from feedforge.streaming.common import read_batches, run, write_batch
 from feedforge.streaming.curate import curated_rows, quarantined_rows, start_curation
 from feedforge.streaming.land import start_landing
 from feedforge.plans.stores import curate_into
@@ -134,3 +134,12 @@ def test_aggregate_streams_equal_batch(spark, sf_mid, scratch):
         expected.add((user, first, prev + gap, n))
     assert {(r.user_id, r.session_start, r.session_end, r.tx_count) for r in sessions} == expected
     assert sum(r.tx_count for r in sessions) == users.count()
+
+
+def test_a_replayed_batch_counts_once(spark, scratch):
+    rows = spark.createDataFrame([("a", "u", "m", 1.0, None)], HISTORY)
+    write_batch(rows, f"{scratch}/out", 0)
+    write_batch(rows.unionByName(rows), f"{scratch}/out", 1)
+    write_batch(rows, f"{scratch}/out", 1)  # the replay of batch 1 after a failure
+    got = read_batches(spark, f"{scratch}/out", HISTORY)
+    assert sorted(r.batch_id for r in got.collect()) == [0, 1]

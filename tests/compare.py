@@ -27,12 +27,16 @@ def _norm(v):
         return ("bool", v)
     if isinstance(v, int):
         return ("num", round(float(v), 6))
+    if isinstance(v, (bytes, bytearray)):
+        return ("bytes", bytes(v))
+    if hasattr(v, "asDict"):
+        return ("map", tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
         return ("map", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):
-        return ("row", tuple(_norm(x) for x in v))
+        return ("map", tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
     return ("v", v)
 
 
@@ -47,7 +51,8 @@ def rows_of_duckdb(sql: str, sf_dir: str, columns: list[str]):
         path = os.path.join(sf_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) AS q").fetchall()
+    names = ", ".join('"' + c + '"' for c in columns)
+    rel = con.execute(f"SELECT {names} FROM ({sql}\n) AS q").fetchall()
     return sorted((tuple(_norm(x) for x in r) for r in rel), key=repr)
 
 

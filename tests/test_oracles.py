@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedforge.plans import curation, feeds, graphs, landing, orders, producers, stores
+from feedforge.plans import curation, feeds, graphs, io, landing, orders, producers, stores
 from feedforge.plans.oracles import sql_text
 from tests.compare import assert_same, rows_of_duckdb, rows_of_spark
 
@@ -29,6 +29,13 @@ CASES = [
     (graphs.shared_ip_bursts, "address_bursts.sql"),
     (graphs.shared_identifier_links, "customers_sharing_identifiers.sql"),
     (graphs.customer_activity_profile, "customer_spending_with_risk.sql"),
+    (orders.order_nesting, "nested_orders.sql"),
+    (stores.history_csv_export, "exported_history.sql"),
+    (stores.snapshot_replace, "order_store.sql"),
+    (stores.landing_compaction, "all_landed_rows.sql"),
+    (io.landing_sink, "all_landed_rows.sql"),
+    (io.history_scan, "all_curated_rows.sql"),
+    (io.topic_source, "all_pending_records.sql"),
 ]
 
 

@@ -63,34 +63,47 @@ def amount_anomalies(tx: DataFrame) -> DataFrame:
     return flagged.filter(F.col("high_amount") | F.col("nonpositive") | F.col("defaulted_id"))
 
 
-def user_velocity(tx: DataFrame, threshold: int = 3) -> DataFrame:
-    """Count and total of each user's transactions in the trailing hour.
+def trailing_hour(tx: DataFrame, key: str) -> DataFrame:
+    """Count and exact total of the same ``key``'s transactions in the trailing hour.
 
     The trailing hour of a row in hour bucket ``h`` lies within buckets
     ``h-1`` and ``h``.  Every row therefore joins its own bucket and, as
-    context only, the next one; a range frame inside each (user, bucket)
-    group then sees exactly the rows it needs.  Groups hold at most two hours
-    of one user, so a very active user is spread over many tasks instead of
-    one.  The two roles come from one generator, so the input is read once.
+    context only, the next one; a range frame inside each (key, bucket)
+    group then sees exactly the rows it needs, both bounds and ties
+    included.  Groups hold at most two hours of one key, so a very active
+    user or merchant is spread over many tasks instead of one.  The two roles
+    come from one generator, so the input is read once.
     """
     micros = F.unix_micros(F.col("event_ts"))
     bucket = F.floor(micros / F.lit(HOUR_MICROS))
     roles = F.array(F.struct(bucket.alias("_b"), F.lit(True).alias("_own")),
                     F.struct((bucket + 1).alias("_b"), F.lit(False).alias("_own")))
-    both = tx.select(*POSITION, "user_id", "event_ts", "amount", micros.alias("_t"),
-                     F.inline(roles))
-    w = (Window.partitionBy("user_id", "_b").orderBy("_t")
+    both = tx.select(*POSITION, key, "event_ts", "amount", micros.alias("_t"), F.inline(roles))
+    w = (Window.partitionBy(key, "_b").orderBy("_t")
          .rangeBetween(-HOUR_MICROS, Window.currentRow))
     counted = both.select(
-        *POSITION, "user_id", "event_ts", "_own",
+        *POSITION, key, "event_ts", "_own",
         F.count(F.lit(1)).over(w).alias("tx_count_1h"),
         F.sum(cents(F.col("amount"))).over(w).alias("amount_1h"),
     )
     return counted.filter("_own").select(
-        *POSITION, "user_id", "event_ts", "tx_count_1h",
-        F.col("amount_1h").cast("decimal(38,2)").alias("amount_1h"),
-        (F.col("tx_count_1h") >= threshold).alias("velocity_flag"),
-    )
+        *POSITION, key, "event_ts", "tx_count_1h",
+        F.col("amount_1h").cast("decimal(38,2)").alias("amount_1h"))
+
+
+def user_velocity(tx: DataFrame, threshold: int = 3) -> DataFrame:
+    """Each transaction with its user's trailing-hour count and total; flagged
+    at ``threshold`` or more transactions."""
+    return trailing_hour(tx, "user_id").withColumn(
+        "velocity_flag", F.col("tx_count_1h") >= threshold)
+
+
+def merchant_velocity(tx: DataFrame, threshold: int = 20) -> DataFrame:
+    """Each transaction with its merchant's trailing-hour count and total; a
+    burst is ``threshold`` or more transactions in the hour."""
+    real = tx.filter(F.col("event_ts").isNotNull() & ~F.col("merchant_id").isin(DEFAULTED_IDS))
+    return trailing_hour(real, "merchant_id").withColumn(
+        "burst", F.col("tx_count_1h") >= threshold)
 
 
 def user_daily_spend(tx: DataFrame) -> DataFrame:

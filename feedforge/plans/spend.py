@@ -29,6 +29,11 @@ def user_velocity(spark: SparkSession, root: str) -> DataFrame:
     return S.user_velocity(real_users(_tx(spark, root)))
 
 
+def merchant_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant-side velocity: trailing-hour counts per merchant, bursts flagged."""
+    return S.merchant_velocity(_tx(spark, root))
+
+
 def user_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     return S.user_daily_spend(real_users(_tx(spark, root)))
 

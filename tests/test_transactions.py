@@ -92,6 +92,25 @@ def test_user_velocity(spark, case):
     assert got == exp
 
 
+def test_merchant_velocity(spark, case):
+    sf, _, _, tx = case
+    by_merchant = collections.defaultdict(list)
+    for t in tx:
+        if t["event_ts"] is not None and t["merchant"] not in DEFAULTED:
+            by_merchant[t["merchant"]].append(t)
+    hour = dt.timedelta(hours=1)
+    exp = {}
+    for items in by_merchant.values():
+        items.sort(key=lambda t: t["event_ts"])
+        for t in items:
+            near = [o for o in items if t["event_ts"] - hour <= o["event_ts"] <= t["event_ts"]]
+            exp[(t["topic"], t["partition"], t["offset"])] = (
+                len(near), sum((cents(o["amount"]) for o in near), decimal.Decimal(0)), len(near) >= 20)
+    got = {(r.source_topic, r.source_partition, r.source_offset): (r.tx_count_1h, r.amount_1h, r.burst)
+           for r in spend.merchant_velocity(spark, sf).collect()}
+    assert got == exp
+
+
 def test_user_daily_spend_and_top_merchants(spark, case):
     sf, _, _, tx = case
     daily = collections.defaultdict(list)

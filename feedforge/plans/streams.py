@@ -45,7 +45,7 @@ def land_stream(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     out = work_dir(spark, "land-stream")
     source = stream_path(spark, table_path(root, "feed_records"))
-    run(lambda: start_landing(spark, source, f"{out}/landing", f"{out}/checkpoint"))
+    run(lambda: start_landing(spark, source, f"{out}/landing", f"{out}/checkpoint"), spark)
     return read_parquet(spark, f"{out}/landing", LANDING)
 
 
@@ -55,7 +55,7 @@ def curate_incremental(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "curate-stream")
     base = read_table(spark, root, "structured_history")
     run(lambda: start_curation(spark, _landing_source(spark, root), base, out,
-                               f"{out}/checkpoint"))
+                               f"{out}/checkpoint"), spark)
     return curated_rows(spark, out)
 
 
@@ -63,7 +63,7 @@ def velocity_stream(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     out = work_dir(spark, "velocity-stream")
     landing = _landing_stream(spark, root)
-    run(lambda: AG.start_velocity(landing, f"{out}/out", f"{out}/checkpoint"))
+    run(lambda: AG.start_velocity(landing, f"{out}/out", f"{out}/checkpoint"), spark)
     return AG.current_totals(spark, f"{out}/out", _schema(spark, VELOCITY_COLUMNS),
                              ["user_id", "window_start"])
 
@@ -72,7 +72,7 @@ def merchant_spend_stream(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     out = work_dir(spark, "merchant-stream")
     landing = _landing_stream(spark, root)
-    run(lambda: AG.start_merchant_spend(landing, f"{out}/out", f"{out}/checkpoint"))
+    run(lambda: AG.start_merchant_spend(landing, f"{out}/out", f"{out}/checkpoint"), spark)
     return AG.current_totals(spark, f"{out}/out", _schema(spark, MERCHANT_COLUMNS),
                              ["merchant_id"])
 
@@ -81,5 +81,5 @@ def user_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     out = work_dir(spark, "session-stream")
     landing = _landing_stream(spark, root)
-    run(lambda: AG.start_user_sessions(landing, f"{out}/out", f"{out}/checkpoint"))
+    run(lambda: AG.start_user_sessions(landing, f"{out}/out", f"{out}/checkpoint"), spark)
     return AG.current_sessions(spark, f"{out}/out", _schema(spark, SESSION_COLUMNS))

@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from feedforge.functions.timefmt import seconds_text
 from feedforge.operators.ordering import number_within
 from feedforge.schemas import HISTORY_COLUMNS
+from feedforge.session import ship_package
 
 CHUNK_ROWS = 500
 
@@ -94,6 +95,7 @@ def audit_with_model(batches: DataFrame, reviewer: Callable[[str], str]) -> Data
             yield pd.DataFrame({"structured_at": part["structured_at"], "chunk": part["chunk"],
                                 "status": status, "text": text})
 
+    ship_package(batches.sparkSession)
     return batches.select("structured_at", "chunk", "batch_json").mapInPandas(review, AUDIT_RESULT)
 
 

@@ -23,6 +23,7 @@ from feedforge.functions.money import cents
 from feedforge.operators.enforce import accepted, enforce
 from feedforge.operators.transactions import DEFAULTED_IDS, POSITION, TX_COLUMNS
 from feedforge.schemas import LANDING
+from feedforge.session import ship_package
 from feedforge.streaming.common import latest_per_key, read_batches, write_batch
 
 WINDOW = "10 minutes"
@@ -137,6 +138,7 @@ def start_user_sessions(landing: DataFrame, out: str, checkpoint: str) -> Stream
     writes the current sessions of the users it touched; the newest batch
     of each user is current.
     """
+    ship_package(landing.sparkSession)
     rows = user_stream(landing).select(
         "user_id", F.unix_micros("event_ts").alias("_t"),
         cents(F.col("amount")).cast("string").alias("_c"))

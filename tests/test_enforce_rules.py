@@ -7,6 +7,8 @@ from tests.helpers import landing_rows
 
 G, D, K, X = "neo4j-tx-topic", "mongo-tx-topic", "redis-tx-topic", "legacy-tx-topic"
 
+# Every payload below, the deliberately corrupt ones included, is made up for the test.
+
 ACCEPTED = [
     ("graph", G, '{"payload":{"start":{"id":"u"},"end":{"id":"m"},"properties":{"amount":5.5}}}', ("u", "m", 5.5)),
     ("graph no wrapper", G, '{"start":{"id":"u"},"end":{"id":"m"},"properties":{"amount":5.5}}', ("u", "m", 5.5)),

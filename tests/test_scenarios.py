@@ -34,7 +34,7 @@ def test_limit_of_ten_gives_runs_of_ten_ten_five(spark, scratch):
 
 
 def test_corrupt_rows_do_not_block_the_queue(spark, scratch):
-    # Ten corrupt messages at the head of the landing order, then a valid one.
+    # Ten corrupt messages at the head of the landing order, then a valid one (made up for the test).
     rows = [(KV, '{"amount":', T0, 0, i, T0) for i in range(10)]
     rows.append((KV, '{"user_id":"u","amount":1}', T0 + dt.timedelta(seconds=1), 0, 10, T0))
     landing = landing_rows(spark, rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedforge.operators import enforce as E
 from feedforge.operators.fingerprint import fingerprint
-from feedforge.schemas import BROKER_RECORD, LANDING
+from feedforge.schemas import BROKER_RECORD, LANDING, PUBLISHED_RECORD
 from feedforge.session import prepare_session, staged, work_dir
 from feedforge.sources.history import history_append as append_history
 from feedforge.sources.history import history_scan as scan_history
@@ -69,7 +69,7 @@ def topic_sink(spark: SparkSession, root: str) -> DataFrame:
     records = as_records(landing.select(F.col("source_topic").alias("topic"),
                                         F.col("raw_payload").alias("value")))
     publish(records, target)
-    return spark.read.parquet(target).select("key", "value", "topic")
+    return read_parquet(spark, target, PUBLISHED_RECORD).select("key", "value", "topic")
 
 
 def coerce_fields(spark: SparkSession, root: str) -> DataFrame:

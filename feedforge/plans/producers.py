@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedforge.operators import envelopes as EN
 from feedforge.operators.enforce import accepted, enforce
-from feedforge.schemas import LANDING
+from feedforge.schemas import LANDING, PUBLISHED_RECORD
 from feedforge.session import prepare_session, work_dir
-from feedforge.sources.tables import read_table
+from feedforge.sources.tables import read_parquet, read_table
 from feedforge.sources.topics import as_records, header_value, topic_sink
 
 
@@ -70,7 +70,7 @@ def envelope_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
+    return read_parquet(spark, target, PUBLISHED_RECORD)
 
 
 def publish_transactions(spark: SparkSession, root: str) -> DataFrame:

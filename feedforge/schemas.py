@@ -34,6 +34,18 @@ BROKER_RECORD = StructType([
     StructField("timestampType", IntegerType()),
 ])
 
+# Records as the file stand-in of the topic sink stores them: unkeyed, with
+# optional headers that carry the producer's own ids.
+PUBLISHED_RECORD = StructType([
+    StructField("key", BinaryType()),
+    StructField("value", BinaryType()),
+    StructField("topic", StringType()),
+    StructField("headers", ArrayType(StructType([
+        StructField("key", StringType()),
+        StructField("value", BinaryType()),
+    ]))),
+])
+
 # Raw landing zone: three columns of the original design plus the broker
 # position and broker time, which stable ids and velocity need.
 LANDING = StructType([

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedforge.operators.curate import curate, split_run
+from feedforge.operators.fingerprint import fingerprint
 from feedforge.schemas import HISTORY, LANDING, QUARANTINE
 from feedforge.sources.tables import spread
 from feedforge.streaming.common import read_batches, write_batch
@@ -15,32 +16,37 @@ BATCH_TIME = "_batch_time"
 
 
 def start_curation(spark: SparkSession, landing_path: str, base_history: DataFrame, out: str,
-                   checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+                   checkpoint: str, max_files: int | None = None,
+                   base_quarantine: DataFrame | None = None) -> StreamingQuery:
     """Curate the landing folder as a stream into ``out/history`` and ``out/quarantine``.
 
-    Each micro-batch skips ids in the base history and in what earlier
-    batches wrote, then writes a new attempt of its batch folders, so reprocessing a
-    batch after a failure gives the same rows.  ``structured_at`` is the
+    The stream keeps every row id it has handled in its state, so an id is
+    passed on once over the stream's life (exact replays share the id);
+    each micro-batch then skips ids of the base history (and base
+    quarantine) and writes a new attempt of its batch folders, so
+    reprocessing a batch after a failure gives the same rows and no batch
+    needs to read what earlier batches wrote.  ``structured_at`` is the
     micro-batch time, which the checkpoint records, in whole seconds.
     """
     reader = spark.readStream.schema(LANDING)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    stream = reader.parquet(landing_path).withColumn(BATCH_TIME, F.current_timestamp())
+    stream = (reader.parquet(landing_path)
+              .withColumn("raw_ref_id", fingerprint())
+              .dropDuplicates(["raw_ref_id"])
+              .withColumn(BATCH_TIME, F.current_timestamp()))
     history_out, quarantine_out = f"{out}/history", f"{out}/quarantine"
+    done = base_history.select(*HISTORY.fieldNames())
+    quarantined = (base_quarantine if base_quarantine is not None
+                   else spark.createDataFrame([], QUARANTINE))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        done = base_history.select(*HISTORY.fieldNames()).unionByName(
-            read_batches(session, history_out, HISTORY, before=batch_id).drop("batch_id"))
-        quarantined = read_batches(session, quarantine_out, QUARANTINE, before=batch_id) \
-            .drop("batch_id")
         batch_time = batch.select(F.max(BATCH_TIME)).first()[0]
         if batch_time is None:
             return
         stamp = F.date_trunc("second", F.lit(batch_time).cast("timestamp"))
-        run = curate(spread(batch.drop(BATCH_TIME)), done, quarantined, structured_at=stamp)
-        run = run.checkpoint(eager=True)
+        rows = spread(batch.drop(BATCH_TIME, "raw_ref_id"))
+        run = curate(rows, done, quarantined, structured_at=stamp).checkpoint(eager=True)
         parts = split_run(run)
         write_batch(parts.history_rows, history_out, batch_id)
         write_batch(parts.quarantine_rows, quarantine_out, batch_id)

@@ -39,7 +39,10 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored as one row group is read by one task, which would
     leave the JSON work of every row to a single core.  Large inputs already
-    split into many partitions and pass through unchanged.
+    split into many partitions and pass through unchanged.  In between, a
+    table with fewer splits than cores is smaller than cores x split size;
+    parsing costs tens of microseconds a row, so the shuffle (of the pruned
+    columns only) is repaid by the cores it brings in.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from feedforge.operators.enforce import accepted, enforce, enforce_schema
+from feedforge.plans import curation, feeds, spend
 from feedforge.sources.tables import read_parquet, table_path
 from feedforge.schemas import LANDING
 
@@ -29,3 +30,14 @@ def test_history_projection_prunes_the_scan(spark, sf_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "event_ts" not in scan
+
+
+def test_heavy_queries_never_gather_rows_into_one_partition(spark, sf_small):
+    jobs = [spend.merchant_totals, spend.user_velocity, spend.amount_anomalies,
+            spend.user_daily_spend, spend.top_merchants_daily, feeds.offset_gaps,
+            feeds.feed_reconciliation, curation.audit_batches, curation.unprocessed_rows]
+    for job in jobs:
+        df = job(spark, sf_small)
+        df.count()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan, job.__name__

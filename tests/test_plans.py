@@ -41,3 +41,8 @@ def test_heavy_queries_never_gather_rows_into_one_partition(spark, sf_small):
         df.count()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_daily_top_k_is_cut_in_every_task_before_the_day_shuffle(spark, sf_small):
+    plan = spend.top_merchants_daily(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit \[day#\d+\].*row_number\(\), 10, Partial", plan)

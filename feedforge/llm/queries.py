@@ -11,13 +11,18 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import bpe_sql, credentials, packing, shards, token_counts
+from feedforge.llm import bpe_sql, credentials, ngram_join, packing, shards, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their 4-word shingles, copies included."""
+    return ngram_join.jaccard_components(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a 1024-token window."""
     counts = token_counts.count_tokens(_table(spark, data_dir, "documents"))

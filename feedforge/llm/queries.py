@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import bpe_sql, credentials, ngram_join, packing, shards, token_counts
+from feedforge.llm import bpe_sql, credentials, language_model, ngram_join, packing, shards, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +34,27 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(_table(spark, data_dir, "documents"), capacity=2048)
 
 
+def _held_out(folds: int):
+    """One fold of the documents, by the checksum of their id, that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the documents is held out from training."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.fit_on_sample(docs, labels.filter(~_held_out(4)))
+    scores = toxicity.score_texts(docs, model)
+    return scores.select("doc_id", _held_out(4).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the documents is held out from training."""
+    scores = language_model.score_texts(_table(spark, data_dir, "documents"), training=~_held_out(7))
+    return scores.select("doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials and random strings in every document, counted by kind.
 

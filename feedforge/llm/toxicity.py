@@ -129,11 +129,14 @@ def _text_strings(texts: pa.Array) -> list[set[bytes]]:
     return found
 
 
-def _machine(rows: np.ndarray, toxic: np.ndarray, cost: float = 10.0) -> np.ndarray:
-    """Squared-hinge SVM by Newton steps; the last weight is the bias."""
+def _machine(rows: np.ndarray, toxic: np.ndarray, often: np.ndarray, cost: float = 20.0) -> np.ndarray:
+    """Squared-hinge SVM by Newton steps; the last weight is the bias.
+
+    ``often`` is the number of texts that a string stands for.
+    """
     rows = np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float64)
     sign = np.where(toxic, 1.0, -1.0)
-    share = cost * np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
+    share = cost * np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) * np.sqrt(often)
     ridge = np.eye(rows.shape[1])
     ridge[-1, -1] = 1e-6
     w = np.zeros(rows.shape[1])
@@ -211,7 +214,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = 300, seed: int = 5)
         negative = [clean[i] for i in sorted(picked)]
         strings = positive + negative
         label = np.arange(len(strings)) < len(positive)
-        marks = [positive[i] for i in rng.permutation(len(positive))[:landmarks // 2]]
+        marks = positive[:landmarks // 2]  # whole witnesses come first
         marks += [negative[i] for i in rng.permutation(len(negative))[:landmarks - len(marks)]]
         table = np.zeros((RUNS, len(marks)), np.float32)
         letters, starts = _pack(marks)
@@ -226,7 +229,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = 300, seed: int = 5)
         values, vectors = np.linalg.eigh(table.T @ table)
         use = values > 1e-3 * values.max()
         root = (vectors[:, use] / np.sqrt(values[use])).astype(np.float32)
-        w = _machine(run_sums(*_pack(strings), table) @ root, label)
+        texts_of = np.array([1] * len(positive) + [max(good[s], 1) for s in negative])
+        w = _machine(run_sums(*_pack(strings), table) @ root, label, texts_of)
         weights = (table @ (root @ w[:-1].astype(np.float32))).astype(np.float32)
         margins = run_sums(clean_letters, clean_starts, weights) + w[-1]
         picked |= set(np.argsort(-margins)[:1500].tolist())

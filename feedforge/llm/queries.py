@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import bpe_sql, credentials, language_model, ngram_join, packing, shards, token_counts, toxicity
+from feedforge.llm import bpe_sql, credentials, fingerprints, language_model, ngram_join, packing, shards, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +34,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(_table(spark, data_dir, "documents"), capacity=2048)
 
 
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike these are."""
+    return fingerprints.edited_versions(_table(spark, data_dir, "documents"))
+
+
 def _held_out(folds: int):
     """One fold of the documents, by the checksum of their id, that models never learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == 2

@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from feedforge.session import ship_package
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package importable on the executors."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)

@@ -59,34 +59,40 @@ def find_secrets(text: str, encode, least_efficiency: float = 2.4) -> list[tuple
 
 
 def scan_secrets(docs: DataFrame, ranks_file: str | None = None, id_col: str = "doc_id",
-                 text_col: str = "text", mask: str | None = None) -> DataFrame:
+                 text_col: str = "text") -> DataFrame:
     """Each row's id and ``spans``: array of (kind, start, end) in code points, end exclusive.
 
-    Spans are ordered by start, then kind.  With ``mask``, a further column
-    ``masked`` holds the text with every secret replaced by it.  A null text
-    has no spans and stays null when masked; repeated rows are scanned each.
+    Spans are ordered by start, then kind.  A null text has no spans; repeated
+    rows are scanned each.
     """
     path = ranks_file or tokenizer_file("byte_bpe_50k.tiktoken")
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(path).encode_ordinary
-        spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         for batch in batches:
-            found, masked = [], []
-            for text in batch.column(1):
-                text = text.as_py()
-                spans = find_secrets(text or "", encode)
-                found.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans])
-                if mask is not None:
-                    masked.append(masked_text(text, spans, mask))
-            columns = [batch.column(0), pa.array(found, spans_type)]
-            yield pa.record_batch(columns + [pa.array(masked, pa.string())] * (mask is not None),
-                                  names=[id_col, "spans"] + ["masked"] * (mask is not None))
+            found = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_secrets(text.as_py() or "", encode)]
+                     for text in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(span))], names=[id_col, "spans"])
 
     return map_batches(docs.select(F.col(id_col), F.col(text_col)), run,
-                       f"`{id_col}` {kind}, spans array<struct<kind:string,start:int,end:int>>"
-                       + ", masked string" * (mask is not None))
+                       f"`{id_col}` {kind}, spans array<struct<kind:string,start:int,end:int>>")
+
+
+def mask_rows(docs: DataFrame, mask: str, ranks_file: str | None = None, text_col: str = "text") -> DataFrame:
+    """``docs`` with every secret in ``text_col`` replaced by ``mask``; a null text stays null."""
+    path = ranks_file or tokenizer_file("byte_bpe_50k.tiktoken")
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoding(path).encode_ordinary
+        for batch in batches:
+            texts = (text.as_py() for text in batch.column(place))
+            masked = [masked_text(text, find_secrets(text or "", encode), mask) for text in texts]
+            yield batch.set_column(place, text_col, pa.array(masked, pa.string()))
+
+    return map_batches(docs, run, docs.schema)
 
 
 def masked_text(text: str | None, spans: list[tuple[int, int, int]], mask: str) -> str | None:

@@ -1,7 +1,7 @@
 """Document fingerprints that tell how much two versions have in common.
 
 A text is a set of paragraph digests; paragraphs are lines, long ones cut at a
-sentence end.  An invertible Bloom lookup table adds every digest to four of
+sentence end.  An invertible Bloom lookup table adds every digest to three of
 its cells.  The difference of two texts' tables holds only the digests that
 one of them lacks, and peeling recovers these: a cell with a single digest
 gives it away, which frees its other cells.  Where peeling gets stuck, larger
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from feedforge.session import staged
 
 PARAGRAPH = r"[^\n]{100}[^\n.!?]*[.!?]*|[^\n]+"
-DIGESTS_A_TABLE = 24
-TABLE_SIZES = (12, 24, 48, 96, 192)  # cells per hash function; four functions
+DIGESTS_A_TABLE = 10
+TABLE_BITS = (3, 5, 7, 9, 11)  # two to this power are the cells of each hash function
 SMALL = 200_000  # rows that may be broadcast
 
 
@@ -29,25 +29,28 @@ def paragraph_digests(text: str) -> Column:
     return F.expr(f"array_distinct(transform(regexp_extract_all({text}, r'{PARAGRAPH}', 0), p -> xxhash64(p)))")
 
 
-def _hits(digest: str, cell: str, size: int) -> str:
-    """Whether ``digest`` belongs to ``cell``: each quarter of the cells has its own hash function."""
-    return f"pmod(shiftright({digest}, 13 * ({cell} div {size})), {size}) = {cell} % {size}"
+def _peeled(table: str, bits: int) -> str:
+    """(only in the first, only in the second) of the signed digests ``table``; null where peeling gets stuck.
 
-
-def _peeled(table: str, size: int) -> str:
-    """(only in the first, only in the second) of the signed digests ``table``; null where peeling gets stuck."""
-    cells = f"""transform(sequence(0, {4 * size - 1}), j -> aggregate(
-        filter({table}, x -> {_hits('x.k', 'j', size)}), named_struct('n', 0, 'k', 0L, 'c', 0L),
-        (a, x) -> named_struct('n', a.n + x.s, 'k', a.k ^ x.k, 'c', a.c ^ xxhash64(x.k))))"""
+    Three hash functions, each with 2 ** ``bits`` cells of its own: the digest's
+    bits from ``r`` up.  A cell holds the signed count, and the digests and
+    their checksums added by exclusive or.
+    """
+    last = (1 << bits) - 1
+    cells = f"""flatten(transform(array(0, 13, 26), r -> transform(
+        array(transform({table}, x -> named_struct('s', x.s, 'k', x.k, 'p', shiftright(x.k, r) & {last}L))),
+        placed -> transform(sequence(0L, {last}L), p -> aggregate(
+            filter(placed, x -> x.p = p), named_struct('n', 0, 'k', 0L, 'c', 0L, 'r', r, 'p', p),
+            (a, x) -> named_struct('n', a.n + x.s, 'k', a.k ^ x.k, 'c', a.c ^ xxhash64(x.k), 'r', r, 'p', p))))[0]))"""
     single = """array_distinct(transform(filter(state.cells, c -> abs(c.n) = 1 AND xxhash64(c.k) = c.c),
         c -> named_struct('s', c.n, 'k', c.k)))"""
     # The one-element array binds `found`, which would otherwise be computed for every cell.
-    step = f"""transform(array({single}), found -> named_struct(
-        'cells', transform(state.cells, (c, j) -> aggregate(
-            filter(found, x -> {_hits('x.k', 'j', size)}), c,
-            (a, x) -> named_struct('n', a.n - x.s, 'k', a.k ^ x.k, 'c', a.c ^ xxhash64(x.k)))),
+    step = f"""transform(array({single}), found -> CASE WHEN size(found) = 0 THEN state ELSE named_struct(
+        'cells', transform(filter(state.cells, c -> c.n <> 0 OR c.k <> 0), c -> aggregate(
+            filter(found, x -> shiftright(x.k, c.r) & {last}L = c.p), c,
+            (a, x) -> named_struct('n', a.n - x.s, 'k', a.k ^ x.k, 'c', a.c ^ xxhash64(x.k), 'r', a.r, 'p', a.p))),
         'first', state.first + size(filter(found, x -> x.s = 1)),
-        'second', state.second + size(filter(found, x -> x.s = -1))))[0]"""
+        'second', state.second + size(filter(found, x -> x.s = -1))) END)[0]"""
     return f"""aggregate(sequence(1, 9), named_struct('cells', {cells}, 'first', 0, 'second', 0),
         (state, i) -> {step},
         state -> CASE WHEN forall(state.cells, c -> c.n = 0 AND c.k = 0 AND c.c = 0)
@@ -56,12 +59,15 @@ def _peeled(table: str, size: int) -> str:
 
 def likeness(first: str, second: str) -> Column:
     """Shared part of two digest columns' union, from 0 to 1; two texts without paragraphs are alike."""
-    tables = f"greatest(1, cast(ceil((size({first}) + size({second})) / {DIGESTS_A_TABLE}) as int))"
+    # Digests are dealt out twice, onto `side` x `side` tables, so that no step looks at all pairs of the two.
+    side = f"greatest(1, cast(ceil(sqrt((size({first}) + size({second})) / {DIGESTS_A_TABLE})) as int))"
     signed = f"""concat(transform({first}, k -> named_struct('s', 1, 'k', k)),
                         transform({second}, k -> named_struct('s', -1, 'k', k)))"""
-    tries = ", ".join(_peeled("t", size) for size in TABLE_SIZES)
-    apart = f"""aggregate(transform(array({signed}), signed -> transform(sequence(0, {tables} - 1), i ->
-            transform(array(filter(signed, x -> pmod(shiftright(x.k, 40), {tables}) = i)), t -> coalesce({tries}))[0]))[0],
+    tries = ", ".join(_peeled("t", bits) for bits in TABLE_BITS)
+    apart = f"""aggregate(transform(array(named_struct('all', {signed}, 'side', {side})), d -> flatten(
+        transform(sequence(0, d.side - 1), i -> transform(array(filter(d.all, x -> pmod(shiftright(x.k, 40), d.side) = i)), part ->
+            transform(sequence(0, d.side - 1), j -> transform(
+                array(filter(part, x -> pmod(shiftright(x.k, 50), d.side) = j)), t -> coalesce({tries}))[0]))[0])))[0],
         named_struct('first', 0, 'second', 0),
         (a, d) -> named_struct('first', a.first + d.first, 'second', a.second + d.second))"""
     return F.expr(f"""transform(array({apart}), d -> CASE WHEN size({first}) + d.second = 0 THEN 1D

@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import bpe_sql, credentials, fingerprints, language_model, ngram_join, packing, shards, token_counts, toxicity
+from feedforge.llm import bpe_sql, credentials, fingerprints, language_model, near_vectors, ngram_join, packing, shards, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +39,11 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.edited_versions(_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93."""
+    return near_vectors.near_duplicates(_table(spark, data_dir, "embeddings"), least=0.93)
+
+
 def _held_out(folds: int):
     """One fold of the documents, by the checksum of their id, that models never learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == 2

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from feedforge.llm.batches import map_batches
 from feedforge.llm.words import text_chunks
@@ -262,18 +263,25 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, toxic_texts: int = 1500, c
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1)
 
 
-def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each row's id and ``score`` from 0 to 1, higher for more toxic texts.
+def score_rows(docs: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``name`` from 0 to 1, higher for more toxic texts.
 
     A null text counts as empty; a text without letters gets the lowest score
-    the model gives.  Repeated rows are scored each; other columns are ignored.
+    the model gives.  Repeated rows are scored each.  A column of that name is
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[id_col].dataType.simpleString()
+    rows = docs.drop(name)
+    place = rows.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(shared.value.scores(batch.column(1)))],
-                                  names=[id_col, "score"])
+            yield pa.record_batch([*batch.columns, pa.array(shared.value.scores(batch.column(place)))],
+                                  names=[*batch.schema.names, name])
+
+    return map_batches(rows, run, StructType([*rows.schema.fields, StructField(name, DoubleType())]))
 
-    return map_batches(docs.select(F.col(id_col), F.col(text_col)), run, f"`{id_col}` {kind}, score double")
+
+def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row's id and ``score``, as ``score_rows`` gives it."""
+    return score_rows(docs.select(id_col, text_col), model, text_col, "score").drop(text_col)

@@ -36,6 +36,7 @@ from feedforge.session import ship_package, staged
 
 BLOCK = 512
 FRAGMENT = 4096
+SMALL = 1_000_000  # ids that may be broadcast, 16 MB
 
 
 def set_key(grams: np.ndarray) -> int:
@@ -192,9 +193,11 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     fewest = F.floor(F.ceil(F.col("n") * percent / 100) * spare / 100) + 1  # shared by heads of similar sets
     first = _shared_prefixes(heads.filter("grams IS NOT NULL").select("key", "n", "grams"),
                              lambda n: 2 * out(n) + 1, lambda n: 2 * out(n) + 1 - fewest + 1)
-    open_keys = first.select("key").distinct()
-    chosen = heads.filter("grams IS NOT NULL").join(open_keys, "key", "left_semi") \
-        .groupBy("key").agg(F.min("id").alias("id")).select("id", F.col("key").alias("of"))
+    open_keys = staged(first.select("key").distinct())
+    chosen = staged(heads.filter("grams IS NOT NULL").select("key", "id").join(open_keys, "key", "left_semi")
+                    .groupBy("key").agg(F.min("id").alias("id")).select("id").distinct())
+    if chosen.limit(SMALL + 1).count() <= SMALL:
+        chosen = F.broadcast(chosen)  # else both sides are shuffled
     sets = staged(_sets(texts.join(chosen, "id").select("id", "text"), words, None)
                   .join(open_keys, "key", "left_semi")
                   .groupBy("key").agg(F.first("n").alias("n"), F.first("grams").alias("grams")))

@@ -128,7 +128,7 @@ class TextCoder:
     and words that are not used again before the next change are forgotten.
     """
 
-    def __init__(self, ranks_file: str, remembered: int = 250_000):
+    def __init__(self, ranks_file: str, remembered: int = 400_000):
         self.coder = WordCoder(ranks_file)
         self.recent: dict[str, tuple[str, bytes]] = {}
         self.older: dict[str, tuple[str, bytes]] = {}

@@ -93,22 +93,17 @@ def duplicate_tx_ids(landing: DataFrame) -> DataFrame:
     parsed = parse_once(landing.select(*POSITION, "raw_payload"))
     tx_node = J.member(F.col(DOC), "tx_id")
     with_id = parsed.filter(J.is_object(F.col(DOC)) & (J.kind(tx_node) == "string")) \
-        .select(*POSITION, "raw_payload",
+        .select(*POSITION, F.sha2("raw_payload", 256).alias("body"),
                 F.try_variant_get(tx_node, "$", "string").alias("tx_id"))
     return (with_id.groupBy("tx_id")
             .agg(F.count_distinct(*POSITION).alias("positions"),
-                 F.count_distinct("raw_payload").alias("bodies"))
+                 F.count_distinct("body").alias("bodies"))
             .filter(F.col("positions") > 1))
 
 
-def earliest_landing(landing: DataFrame) -> DataFrame:
-    """The earliest landed row of each position."""
-    return first_per_key(landing, POSITION,
-                         [F.col("landed_at"), F.col("event_ts"), F.col("raw_payload")])
-
-
 def late_arrivals(landing: DataFrame, seconds: int = HOUR_SECONDS) -> DataFrame:
-    first = earliest_landing(landing.select(*POSITION, "landed_at", "event_ts", "raw_payload"))
+    first = first_per_key(landing.select(*POSITION, "landed_at", "event_ts"), POSITION,
+                          [F.col("landed_at"), F.col("event_ts")])
     delay = seconds_between(F.col("landed_at"), F.col("event_ts"))
     return (first.filter(F.col("event_ts").isNotNull())
             .select(*POSITION, "event_ts", "landed_at", delay.alias("delay_seconds"))

@@ -68,15 +68,17 @@ def distinct_ids(rows: DataFrame) -> DataFrame:
 
 
 def next_batch(unprocessed: DataFrame, n: int = 10) -> DataFrame:
-    """The next ``n`` candidates in landing order (a top-k, not a sort)."""
-    first = distinct_ids(unprocessed).orderBy(*LANDING_ORDER).limit(n)
+    """The next ``n`` candidates in landing order; only their payloads are shuffled."""
+    ids = unprocessed.select(*LANDING_ORDER).distinct().orderBy(*LANDING_ORDER).limit(n).select("raw_ref_id")
+    first = unprocessed.join(F.broadcast(ids), "raw_ref_id", "left_semi").dropDuplicates(["raw_ref_id"])
     w = Window.orderBy(*LANDING_ORDER)
     return first.select(F.row_number().over(w).cast("int").alias("pos"), *UNPROCESSED_COLUMNS)
 
 
 def run_report(unprocessed: DataFrame) -> DataFrame:
     """What one curation run over the backlog does: one row of counts."""
-    rows = enforce(distinct_ids(unprocessed))
+    # Rows of one id are equal, so the payloads need not be shuffled to count ids.
+    rows = enforce(unprocessed).select("raw_ref_id", "reject_reason").dropDuplicates(["raw_ref_id"])
     counts = rows.agg(
         F.count(F.lit(1)).alias("candidates"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
@@ -89,11 +91,11 @@ def report_of(counts: DataFrame) -> DataFrame:
     status = (F.when(F.col("candidates") == 0, F.lit("nothing_new"))
               .when(F.col("accepted") == 0, F.lit("nothing_parsed"))
               .otherwise(F.lit("processed")))
-    message = (F.when(F.col("candidates") == 0, F.lit("No new raw data records found to process."))
+    message = (F.when(F.col("candidates") == 0, F.lit("The backlog is empty."))
                .when(F.col("accepted") == 0,
-                     F.format_string("Failed to parse any of %d rows; all quarantined.",
+                     F.format_string("None of the %d waiting rows fits a known shape; all went to quarantine.",
                                      F.col("candidates")))
-               .otherwise(F.format_string("Processed and structured %d rows; %d quarantined.",
+               .otherwise(F.format_string("History grew by %d rows; quarantine took %d.",
                                           F.col("accepted"), F.col("rejected"))))
     return counts.select(status.alias("status"), "candidates", "accepted", "rejected",
                          message.alias("message"))

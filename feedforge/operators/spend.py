@@ -134,11 +134,11 @@ def distinct_users_per_merchant_approx(tx: DataFrame, lg_k: int = 14) -> DataFra
     """Distinct users per merchant from mergeable HLL sketches.
 
     With ``lg_k = 14`` the relative standard error is about 0.8%, and small
-    counts are held as exact coupon lists.
+    counts are held as exact coupon lists.  A merchant without known users has 0.
     """
-    users = tx.filter(~F.col("user_id").isin(DEFAULTED_IDS))
-    return users.groupBy("merchant_id").agg(
-        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))).cast("bigint")
+    user = F.when(~F.col("user_id").isin(DEFAULTED_IDS), F.col("user_id"))
+    return tx.groupBy("merchant_id").agg(F.coalesce(
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_k))).cast("bigint"), F.lit(0))
         .alias("users_est"))
 
 

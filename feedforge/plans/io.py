@@ -51,10 +51,10 @@ def history_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_append(spark: SparkSession, root: str) -> DataFrame:
-    """The backlog's accepted rows appended, one run after another, to a new history."""
+    """The backlog's accepted rows appended once per id, one run after another, to a new history."""
     prepare_session(spark)
     target = work_dir(spark, "history-append") + "/history"
-    curated = staged(E.enforce_schema(read_table(spark, root, "landed_messages")))
+    curated = staged(E.enforce_schema(read_table(spark, root, "landed_messages")).dropDuplicates(["raw_ref_id"]))
     first = F.pmod(F.hash("raw_ref_id"), F.lit(2)) == 0
     append_history(curated.filter(first), target)
     append_history(curated.filter(~first), target)
@@ -62,10 +62,10 @@ def history_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Landed payloads published back to their topics, unkeyed, as a replay would."""
+    """Every landed payload published back to its topic, unkeyed, tombstones included."""
     prepare_session(spark)
     target = work_dir(spark, "topic-sink")
-    landing = read_table(spark, root, "landed_messages").filter(F.col("raw_payload").isNotNull())
+    landing = read_table(spark, root, "landed_messages")
     records = as_records(landing.select(F.col("source_topic").alias("topic"),
                                         F.col("raw_payload").alias("value")))
     publish(records, target)

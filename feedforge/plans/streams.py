@@ -33,11 +33,7 @@ def _landing_source(spark: SparkSession, root: str) -> str:
 
 
 def _landing_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The stored landing table as a stream; a single-file table is spread over the cores."""
-    source = _landing_source(spark, root)
-    single = source != table_path(root, "landed_messages")
-    return AG.landing_stream(spark, source,
-                             spread_to=spark.sparkContext.defaultParallelism if single else None)
+    return AG.landing_stream(spark, _landing_source(spark, root))
 
 
 def land_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from feedforge.functions.timefmt import SECONDS_FORMAT
 from feedforge.schemas import HISTORY, HISTORY_COLUMNS
+from feedforge.sources.snapshots import current_path
 from feedforge.sources.tables import _missing, read_parquet
 
 CSV_OPTIONS = {
@@ -66,7 +67,7 @@ def history_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if rows.isEmpty():
         return
     if fmt == "parquet":
-        rows.write.mode("append").parquet(path)
+        rows.write.mode("append").parquet(current_path(df.sparkSession, path))
         return
     spark = df.sparkSession
     if not _has_rows(spark, path):

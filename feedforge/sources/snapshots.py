@@ -46,6 +46,12 @@ def replace_dataset(df: DataFrame, target: str, max_records_per_file: int | None
     return path
 
 
+def current_path(spark: SparkSession, target: str) -> str:
+    """Where the content of ``target`` lies: its newest version, or itself when it was never replaced."""
+    versions = committed_versions(spark, target)
+    return f"{target.rstrip('/')}/{versions[-1]}" if versions else target
+
+
 def read_current(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """The newest committed version of ``target``; empty when none exists."""
     versions = committed_versions(spark, target)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedforge.schemas import LANDING, TABLES
+from feedforge.sources.snapshots import current_path
 
 
 def _missing(err: AnalysisException) -> bool:
@@ -24,45 +25,24 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """Parquet at ``path`` with ``schema``; empty when the path is absent.
 
     Reading a folder written by a streaming file sink goes through the sink's
-    commit log, so files the writer never committed are not read.
+    commit log, so files the writer never committed are not read.  A table
+    that was replaced as a whole is read from its newest version.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(current_path(spark, path))
     except AnalysisException as err:
         if _missing(err):
             return spark.createDataFrame([], schema)
         raise
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small table stored as one row group is read by one task, which would
-    leave the JSON work of every row to a single core.  Large inputs already
-    split into many partitions and pass through unchanged.  In between, a
-    table with fewer splits than cores is smaller than cores x split size;
-    parsing costs tens of microseconds a row, so the shuffle (of the pruned
-    columns only) is repaid by the cores it brings in.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry JSON text to parse; their scans are spread over
-# the cores when the storage gives too few partitions.
-JSON_TABLES = {"landed_messages", "feed_records", "model_replies", "session_entries"}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the stored tables under ``root`` (``<root>/<name>.parquet``)."""
-    df = read_parquet(spark, table_path(root, name), TABLES[name])
-    return spread(df) if name in JSON_TABLES else df
+    return read_parquet(spark, table_path(root, name), TABLES[name])
 
 
 def landing_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -29,19 +29,12 @@ from feedforge.streaming.common import latest_per_key, read_batches, write_batch
 WINDOW = "10 minutes"
 
 
-def landing_stream(spark: SparkSession, landing_path: str, max_files: int | None = None,
-                   spread_to: int | None = None) -> DataFrame:
-    """The landing folder as a stream.
-
-    ``spread_to`` spreads each micro-batch over that many partitions, for a
-    source whose batches arrive as a few large files (a single file is read
-    by one task, which would leave every JSON parse to one core).
-    """
+def landing_stream(spark: SparkSession, landing_path: str, max_files: int | None = None) -> DataFrame:
+    """The landing folder as a stream."""
     reader = spark.readStream.schema(LANDING)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    stream = reader.parquet(landing_path)
-    return stream.repartition(spread_to) if spread_to else stream
+    return reader.parquet(landing_path)
 
 
 def transaction_stream(landing: DataFrame) -> DataFrame:

@@ -53,26 +53,18 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
         .drop("_rn", BATCH_COLUMN)
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stream's state: the session's shuffle partitions,
-    but no more than twice the cores.  A stream fixes this number in its
-    checkpoint at first start, and every stateful stage of every micro-batch
-    runs that many tasks, so an oversized setting only adds overhead."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
-def run(query_builder: Callable[[], StreamingQuery], spark: SparkSession | None = None) -> None:
+def run(query_builder: Callable[[], StreamingQuery], spark: SparkSession | None = None,
+        state_partitions: int | None = None) -> None:
     """Start a query and wait until it has processed everything available.
 
-    With ``spark`` given, the query starts with :func:`state_partitions`
-    shuffle partitions; the session's own setting is restored once the
-    query has started (a query keeps the settings it started with).
+    A stream keeps the number of state partitions of its first start for good.
+    It is the session's ``spark.sql.shuffle.partitions``, or ``state_partitions``
+    when given; the session's own setting is restored once the query runs.
     """
     previous = None
-    if spark is not None:
+    if spark is not None and state_partitions is not None:
         previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         q = query_builder()
     finally:

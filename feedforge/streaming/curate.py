@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from feedforge.operators.curate import curate, split_run
 from feedforge.operators.fingerprint import fingerprint
 from feedforge.schemas import HISTORY, LANDING, QUARANTINE
-from feedforge.sources.tables import spread
 from feedforge.streaming.common import read_batches, write_batch
 
 BATCH_TIME = "_batch_time"
@@ -45,7 +44,7 @@ def start_curation(spark: SparkSession, landing_path: str, base_history: DataFra
         if batch_time is None:
             return
         stamp = F.date_trunc("second", F.lit(batch_time).cast("timestamp"))
-        rows = spread(batch.drop(BATCH_TIME, "raw_ref_id"))
+        rows = batch.drop(BATCH_TIME, "raw_ref_id")
         run = curate(rows, done, quarantined, structured_at=stamp).checkpoint(eager=True)
         parts = split_run(run)
         write_batch(parts.history_rows, history_out, batch_id)

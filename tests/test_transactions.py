@@ -149,7 +149,9 @@ def test_approximate_aggregates(spark, case):
             users[t["merchant"]].add(t["user"])
         amounts[t["merchant"]].append(t["amount"])
         counts[t["user"]] += 1
-    for r in spend.distinct_users_per_merchant_approx(spark, sf).collect():
+    estimates = spend.distinct_users_per_merchant_approx(spark, sf).collect()
+    assert {r.merchant_id for r in estimates} == set(amounts)
+    for r in estimates:
         exact = len(users[r.merchant_id])
         assert r.users_est == exact if exact < 100 else abs(r.users_est - exact) <= 0.05 * exact
     for r in spend.amount_quantiles_approx(spark, sf).collect():

@@ -185,7 +185,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     """
     spare = 100 - percent
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    heads = staged(_sets(texts, words, spare))
+    heads = _sets(texts, words, spare)  # made twice: storing them takes more disk than it saves time
+    documents = staged(heads.select("id", "key", "n"))
 
     def out(n):  # n-grams a similar set may lack
         return F.floor(n * spare / 100)
@@ -194,7 +195,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     first = _shared_prefixes(heads.filter("grams IS NOT NULL").select("key", "n", "grams"),
                              lambda n: 2 * out(n) + 1, lambda n: 2 * out(n) + 1 - fewest + 1)
     open_keys = staged(first.select("key").distinct())
-    chosen = staged(heads.filter("grams IS NOT NULL").select("key", "id").join(open_keys, "key", "left_semi")
+    chosen = staged(documents.select("key", "id").join(open_keys, "key", "left_semi")
                     .groupBy("key").agg(F.min("id").alias("id")).select("id").distinct())
     if chosen.limit(SMALL + 1).count() <= SMALL:
         chosen = F.broadcast(chosen)  # else both sides are shuffled
@@ -206,7 +207,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     near = prefixes.join(hubs, "gram").filter("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b"))
     links = _cluster_links(sets.select("key", "grams"), connected_components(near), percent)
     linked = connected_components(links)
-    members = heads.select("id", "key", "n").join(linked.withColumnRenamed("node", "key"), "key", "left") \
+    members = documents.join(linked.withColumnRenamed("node", "key"), "key", "left") \
         .withColumn("group", F.coalesce("component", "key"))
     least = members.filter("n > 0").groupBy("group").agg(F.min("id").alias("least"))
     return members.join(least, "group", "left").select(

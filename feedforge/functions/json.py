@@ -74,10 +74,6 @@ def kind(node: Column) -> Column:
     )
 
 
-def is_json_null(node: Column) -> Column:
-    return F.coalesce(F.is_variant_null(node), F.lit(False))
-
-
 def id_text(node: Column, node_kind: Column | None = None) -> Column:
     """Identifier text: Unknown when absent, None for JSON null, strings as
     they are, anything else as compact JSON text.  ``node_kind`` is
@@ -92,11 +88,6 @@ def id_text(node: Column, node_kind: Column | None = None) -> Column:
     )
 
 
-def strict_id_text(node: Column) -> Column:
-    """Like :func:`id_text` but SQL NULL when absent (no default)."""
-    return F.when(node.isNotNull(), id_text(node))
-
-
 def amount_value(node: Column, absent: float | None = 0.0,
                  node_kind: Column | None = None, check_finite: bool = True) -> Column:
     """Amount as a finite double, or SQL NULL when it does not convert.

@@ -42,7 +42,6 @@ INVALID_JSON = "invalid_json"
 NOT_OBJECT = "not_object"
 BAD_CONTAINER = "bad_container"
 BAD_AMOUNT = "bad_amount"
-REJECT_CATEGORIES = [NULL_PAYLOAD, INVALID_JSON, NOT_OBJECT, BAD_CONTAINER, BAD_AMOUNT]
 
 DOC = "_doc"
 

@@ -77,15 +77,23 @@ def offset_gaps(positions: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
 
 def redelivered_messages(landing: DataFrame) -> DataFrame:
-    """Bodies landed at more than one position of the same topic."""
-    per_position = (landing.filter(F.col("raw_payload").isNotNull())
-                    .groupBy("source_topic", "raw_payload", "source_partition", "source_offset")
-                    .agg(F.lit(1).alias("_one")))
-    return (per_position.groupBy("source_topic", "raw_payload")
-            .agg(F.count(F.lit(1)).alias("positions"),
-                 F.min("source_offset").alias("first_offset"),
-                 F.max("source_offset").alias("last_offset"))
-            .filter(F.col("positions") > 1))
+    """Bodies landed at more than one position of the same topic.
+
+    Bodies are compared by digest; the text is fetched only for repeated ones,
+    from the first position that holds them.
+    """
+    bodies = landing.filter(F.col("raw_payload").isNotNull()) \
+        .withColumn("_body", F.sha2("raw_payload", 256))
+    repeated = (bodies.select(*POSITION, "_body").distinct().groupBy("source_topic", "_body")
+                .agg(F.count(F.lit(1)).alias("positions"),
+                     F.min("source_offset").alias("first_offset"),
+                     F.max("source_offset").alias("last_offset"),
+                     F.min(F.struct("source_partition", "source_offset")).alias("_at"))
+                .filter(F.col("positions") > 1)
+                .select("*", "_at.*").drop("_at"))
+    return (bodies.select(*POSITION, "_body", "raw_payload").join(repeated, [*POSITION, "_body"])
+            .dropDuplicates([*POSITION, "_body"])
+            .select("source_topic", "raw_payload", "positions", "first_offset", "last_offset"))
 
 
 def duplicate_tx_ids(landing: DataFrame) -> DataFrame:

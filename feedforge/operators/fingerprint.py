@@ -41,10 +41,6 @@ def fingerprint(df: DataFrame | None = None) -> Column:
     return F.md5(text)
 
 
-def with_fingerprint(landing: DataFrame, name: str = "raw_ref_id") -> DataFrame:
-    return landing.withColumn(name, fingerprint())
-
-
 def row_ordinal(landing: DataFrame) -> DataFrame:
     """Each landed row with its position text."""
     return landing.select("source_topic", "source_partition", "source_offset",

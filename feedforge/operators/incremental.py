@@ -51,7 +51,11 @@ def unprocessed_rows(landing: DataFrame, *skip_sets: DataFrame) -> DataFrame:
     time) picks a broadcast when the id set is small and a sort-merge join
     otherwise.
     """
-    rows = landing.withColumn("raw_ref_id", fingerprint()).select(*UNPROCESSED_COLUMNS)
+    return without_ids(landing.withColumn("raw_ref_id", fingerprint()).select(*UNPROCESSED_COLUMNS), *skip_sets)
+
+
+def without_ids(rows: DataFrame, *skip_sets: DataFrame) -> DataFrame:
+    """``rows`` whose ``raw_ref_id`` is in none of the skip sets."""
     for ids in skip_sets:
         rows = rows.join(processed_ids(ids), "raw_ref_id", "left_anti")
     return rows

@@ -8,12 +8,14 @@ returns what it wrote, read back.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedforge.operators.audit import audit_batches, audit_with_model
 from feedforge.operators.audit import history_dedup as dedup_history
-from feedforge.operators.curate import curate, split_run
+from feedforge.operators.curate import CurationRun, curate, split_run
 from feedforge.schemas import HISTORY, LANDING, ORDER_DOC, QUARANTINE
 from feedforge.session import prepare_session, work_dir
 from feedforge.sources.history import history_append, history_scan
@@ -24,13 +26,18 @@ LANDING_FILE_ROWS = 1_000_000
 
 
 def curate_into(spark: SparkSession, landing: DataFrame, base_history: DataFrame,
-                history_path: str, quarantine_path: str, fmt: str = "parquet"):
+                history_path: str, quarantine_path: str, fmt: str = "parquet",
+                reviewer: Callable[[str], str] | None = None, review_path: str | None = None) -> CurationRun:
     """Run one curation over ``landing`` against the history so far.
 
     The history so far is ``base_history`` plus what earlier runs appended at
     ``history_path``.  The run's rows are staged once in the shared
     checkpoint folder, so the appended rows, the quarantine and the report
     all come from the same evaluation and one run time.
+
+    With a ``reviewer``, the rows just appended go to it in batches, and its
+    comments, or notes of its failures, are appended at ``review_path``.
+    History is written first, so a failing reviewer never costs any rows.
     """
     history = base_history.select(*HISTORY.fieldNames()).unionByName(
         history_scan(spark, history_path, fmt))
@@ -40,6 +47,8 @@ def curate_into(spark: SparkSession, landing: DataFrame, base_history: DataFrame
     history_append(parts.history_rows, history_path, fmt)
     if not parts.quarantine_rows.isEmpty():
         parts.quarantine_rows.write.mode("append").parquet(quarantine_path)
+    if reviewer is not None:
+        audit_with_model(audit_batches(parts.history_rows), reviewer).write.mode("append").parquet(review_path)
     return parts
 
 

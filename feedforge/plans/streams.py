@@ -8,6 +8,7 @@ output under a fresh work folder, processes everything available with an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedforge.schemas import LANDING
 from feedforge.session import prepare_session, work_dir
@@ -19,15 +20,9 @@ from feedforge.streaming.land import start_landing
 
 VELOCITY_COLUMNS = "user_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, " \
                    "tx_count BIGINT, amount_total DECIMAL(38,2)"
-SESSION_COLUMNS = "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, " \
-                  "tx_count BIGINT, amount_total DECIMAL(38,2)"
 MERCHANT_COLUMNS = "merchant_id STRING, tx_count BIGINT, total_amount DECIMAL(38,2)"
 
 
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
-
-
 def _landing_source(spark: SparkSession, root: str) -> str:
     return stream_path(spark, table_path(root, "landed_messages"))
 
@@ -50,9 +45,9 @@ def curate_incremental(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     out = work_dir(spark, "curate-stream")
     base = read_table(spark, root, "structured_history")
-    run(lambda: start_curation(spark, _landing_source(spark, root), base, out,
+    run(lambda: start_curation(spark, _landing_source(spark, root), base, f"{out}/rows",
                                f"{out}/checkpoint"), spark)
-    return curated_rows(spark, out)
+    return curated_rows(spark, f"{out}/rows")
 
 
 def velocity_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +55,7 @@ def velocity_stream(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "velocity-stream")
     landing = _landing_stream(spark, root)
     run(lambda: AG.start_velocity(landing, f"{out}/out", f"{out}/checkpoint"), spark)
-    return AG.current_totals(spark, f"{out}/out", _schema(spark, VELOCITY_COLUMNS),
-                             ["user_id", "window_start"])
+    return AG.current_totals(spark, f"{out}/out", StructType.fromDDL(VELOCITY_COLUMNS))
 
 
 def merchant_spend_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +63,7 @@ def merchant_spend_stream(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "merchant-stream")
     landing = _landing_stream(spark, root)
     run(lambda: AG.start_merchant_spend(landing, f"{out}/out", f"{out}/checkpoint"), spark)
-    return AG.current_totals(spark, f"{out}/out", _schema(spark, MERCHANT_COLUMNS),
-                             ["merchant_id"])
+    return AG.current_totals(spark, f"{out}/out", StructType.fromDDL(MERCHANT_COLUMNS))
 
 
 def user_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -78,4 +71,4 @@ def user_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "session-stream")
     landing = _landing_stream(spark, root)
     run(lambda: AG.start_user_sessions(landing, f"{out}/out", f"{out}/checkpoint"), spark)
-    return AG.current_sessions(spark, f"{out}/out", _schema(spark, SESSION_COLUMNS))
+    return AG.current_sessions(spark, f"{out}/out")

@@ -21,7 +21,6 @@ KEYVALUE_TOPIC = "redis-tx-topic"
 # Producer mode labels, matched exactly and case-sensitively.
 GRAPH_MODE = "Graph (Neo4j)"
 DOCUMENT_MODE = "Document (MongoDB)"
-KEYVALUE_MODE = "Key-Value (Redis)"
 
 # Spark's broker record columns (the Kafka source schema).
 BROKER_RECORD = StructType([

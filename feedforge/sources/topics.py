@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from feedforge.schemas import BROKER_RECORD
 
-TOPICS = ["neo4j-tx-topic", "mongo-tx-topic", "redis-tx-topic"]
 
 
 def topic_source(spark: SparkSession, path_or_topics: str, fmt: str = "parquet",

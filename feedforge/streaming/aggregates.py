@@ -1,32 +1,31 @@
 """Live aggregates over the landing stream.
 
-Transactions are the accepted landed rows, each broker position once: the
-stream de-duplicates positions in its state, so a replayed row counts once.
-No watermark drops rows: event times may trail by days, and every late row
-still updates its group.  Update-mode results are written per micro-batch
-and the newest value of each key is current.
+Transactions are the accepted landed rows, one per broker position: the
+earliest landed copy, as in the batch jobs.  The stream keeps the copies of
+each position in its state.  When a micro-batch brings an earlier copy, the
+one counted so far is taken back and the earlier one is added.
+
+A micro-batch therefore writes changes: for each key it touched, by how much
+the count and the total moved.  The sum of a key's changes is its current
+value.  No watermark drops rows, since event times may trail by days.
 """
 
 from __future__ import annotations
 
-import decimal
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from feedforge.functions.money import cents
+from feedforge.functions.money import CENTS, cents, sum_cents
 from feedforge.operators.enforce import accepted, enforce
-from feedforge.operators.transactions import DEFAULTED_IDS, POSITION, TX_COLUMNS
+from feedforge.operators.transactions import POSITION, TX_COLUMNS, real_users
 from feedforge.schemas import LANDING
-from feedforge.session import ship_package
-from feedforge.streaming.common import latest_per_key, read_batches, write_batch
+from feedforge.streaming.common import read_batches, write_batch
 
 WINDOW = "10 minutes"
+SESSION_GAP = "30 minutes"
+USER_TIMES = "user_id STRING, event_ts TIMESTAMP, tx_count BIGINT, amount_total DECIMAL(38,2)"
 
 
 def landing_stream(spark: SparkSession, landing_path: str, max_files: int | None = None) -> DataFrame:
@@ -37,120 +36,87 @@ def landing_stream(spark: SparkSession, landing_path: str, max_files: int | None
     return reader.parquet(landing_path)
 
 
-def transaction_stream(landing: DataFrame) -> DataFrame:
-    return accepted(enforce(landing)).select(*TX_COLUMNS).dropDuplicates(POSITION)
+def position_copies(landing: DataFrame) -> DataFrame:
+    """Per touched position: all copies seen so far, each with the time of its micro-batch.
+
+    Copies order by landing time first, so the least one is the transaction.
+    """
+    copy = F.struct("landed_at", "user_id", "merchant_id", "amount", "event_ts", "seen")
+    return (accepted(enforce(landing)).select(*TX_COLUMNS, F.current_timestamp().alias("seen"))
+            .groupBy(*POSITION)
+            .agg(F.collect_set(copy).alias("copies"))
+            .select("copies", F.current_timestamp().alias("now")))
+
+
+def transaction_changes(touched: DataFrame) -> DataFrame:
+    """Transactions to add (``sign`` 1) and to take back (-1) after a micro-batch."""
+    before = F.filter("copies", lambda c: c["seen"] != F.col("now"))
+    rows = touched.select(F.array_min("copies").alias("new"), F.array_min(before).alias("old"))
+    added = F.struct(F.lit(1).alias("sign"), F.col("new").alias("tx"))
+    taken_back = F.when(F.col("old").isNotNull(), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("tx")))
+    return (rows.filter(F.col("old").isNull() | (F.col("old") != F.col("new")))
+            .select(F.explode(F.array_compact(F.array(added, taken_back))).alias("change"))
+            .select("change.sign", "change.tx.*"))
 
 
-def user_stream(landing: DataFrame) -> DataFrame:
-    tx = transaction_stream(landing)
-    return tx.filter(F.col("event_ts").isNotNull() & ~F.col("user_id").isin(DEFAULTED_IDS))
+def _moved(changes: DataFrame, *keys: str | Column) -> DataFrame:
+    """By how much each key's count and total moved."""
+    value = cents(F.col("amount"))
+    signed = F.when(F.col("sign") > 0, value).otherwise(-value).cast(CENTS)
+    return changes.groupBy(*keys).agg(F.sum("sign").alias("tx_count"), sum_cents(signed).alias("total"))
 
 
-def _start(agg: DataFrame, out: str, checkpoint: str, mode: str) -> StreamingQuery:
+def _start(landing: DataFrame, out: str, checkpoint: str, moved) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        write_batch(moved(transaction_changes(batch)), out, batch_id)
 
-    return (agg.writeStream.outputMode(mode).foreachBatch(handle)
+    return (position_copies(landing).writeStream.outputMode("update").foreachBatch(handle)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def start_velocity(landing: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Per-user counts and totals in tumbling ten-minute event-time windows."""
-    agg = user_stream(landing).groupBy(F.window("event_ts", WINDOW), "user_id").agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum(cents(F.col("amount"))).alias("amount_total"))
-    flat = agg.select("user_id", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "tx_count",
-                      F.col("amount_total").cast("decimal(38,2)").alias("amount_total"))
-    return _start(flat, out, checkpoint, "update")
+    return _start(landing, out, checkpoint, lambda changes: _moved(
+        real_users(changes), F.window("event_ts", WINDOW), "user_id").select(
+            "user_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+            "tx_count", F.col("total").alias("amount_total")))
 
 
 def start_merchant_spend(landing: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Running transaction counts and totals per merchant."""
-    agg = transaction_stream(landing).groupBy("merchant_id").agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum(cents(F.col("amount"))).alias("total_amount"))
-    flat = agg.select("merchant_id", "tx_count",
-                      F.coalesce("total_amount", F.lit(0)).cast("decimal(38,2)")
-                      .alias("total_amount"))
-    return _start(flat, out, checkpoint, "update")
-
-
-SESSION_GAP_MICROS = 30 * 60 * 1_000_000
-SESSION_STATE = ("starts array<bigint>, lasts array<bigint>, counts array<bigint>, "
-                 "totals array<string>")
-SESSION_ROWS = ("user_id string, _start bigint, _last bigint, tx_count bigint, _total string")
-
-
-def merge_sessions(starts, lasts, counts, totals, gap: int = SESSION_GAP_MICROS):
-    """Merge intervals (first and last event time, count, exact total) whose
-    gap is at most ``gap``; inputs need not be sorted.  Returns the merged
-    lists in time order."""
-    if len(starts) == 0:
-        return [], [], [], []
-    order = np.lexsort((np.asarray(lasts, dtype=np.int64), np.asarray(starts, dtype=np.int64)))
-    s = np.asarray(starts, dtype=np.int64)[order]
-    e = np.asarray(lasts, dtype=np.int64)[order]
-    n = np.asarray(counts, dtype=np.int64)[order]
-    t = [decimal.Decimal(totals[i]) for i in order]
-    reach = np.maximum.accumulate(e)
-    breaks = np.concatenate(([True], s[1:] - reach[:-1] > gap))
-    ids = np.cumsum(breaks) - 1
-    k = int(ids[-1]) + 1
-    out_s = s[breaks]
-    out_e = np.zeros(k, dtype=np.int64)
-    np.maximum.at(out_e, ids, e)
-    out_n = np.bincount(ids, weights=n, minlength=k).astype(np.int64)
-    out_t = [decimal.Decimal(0)] * k
-    with decimal.localcontext() as ctx:
-        ctx.prec = 60
-        for i, v in zip(ids, t):
-            out_t[i] += v
-    return out_s.tolist(), out_e.tolist(), out_n.tolist(), [str(v) for v in out_t]
-
-
-def _session_update(key, frames, state):
-    if state.exists:
-        starts, lasts, counts, totals = (list(x) for x in state.get)
-    else:
-        starts, lasts, counts, totals = [], [], [], []
-    for pdf in frames:
-        starts += pdf["_t"].tolist()
-        lasts += pdf["_t"].tolist()
-        counts += [1] * len(pdf)
-        totals += pdf["_c"].tolist()
-    merged = merge_sessions(starts, lasts, counts, totals)
-    state.update(merged)
-    yield pd.DataFrame({"user_id": [key[0]] * len(merged[0]), "_start": merged[0],
-                        "_last": merged[1], "tx_count": merged[2], "_total": merged[3]})
+    return _start(landing, out, checkpoint, lambda changes: _moved(changes, "merchant_id")
+                  .withColumnRenamed("total", "total_amount"))
 
 
 def start_user_sessions(landing: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Transactions per user and instant, from which :func:`current_sessions` builds sessions."""
+    return _start(landing, out, checkpoint, lambda changes: _moved(real_users(changes), "user_id", "event_ts")
+                  .withColumnRenamed("total", "amount_total"))
+
+
+def current_totals(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """The current count and total, the last two columns of ``schema``, for each of its other columns."""
+    *keys, count, total = schema.fieldNames()
+    return (read_batches(spark, out, schema).groupBy(*keys)
+            .agg(F.sum(count).alias(count), F.sum(total).cast(CENTS).alias(total))
+            .filter(F.col(count) > 0))
+
+
+def current_sessions(spark: SparkSession, out: str) -> DataFrame:
     """Activity sessions: a user's transactions with gaps of at most thirty minutes.
 
-    Each user's sessions are kept in streaming state and merged with the
-    user's new rows (a late row can join or bridge sessions).  A micro-batch
-    writes the current sessions of the users it touched; the newest batch
-    of each user is current.
+    No gap inside a half-hour bin can end a session, so only a user's bins
+    are put in order, never the single transactions.
     """
-    ship_package(landing.sparkSession)
-    rows = user_stream(landing).select(
-        "user_id", F.unix_micros("event_ts").alias("_t"),
-        cents(F.col("amount")).cast("string").alias("_c"))
-    sessions = rows.groupBy("user_id").applyInPandasWithState(
-        _session_update, SESSION_ROWS, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-    flat = sessions.select(
-        "user_id", F.timestamp_micros("_start").alias("session_start"),
-        F.timestamp_micros(F.col("_last") + SESSION_GAP_MICROS).alias("session_end"),
-        "tx_count", F.col("_total").cast("decimal(38,2)").alias("amount_total"))
-    return _start(flat, out, checkpoint, "update")
-
-
-def current_sessions(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
-    """Sessions of each user as written by the newest batch that touched the user."""
-    rows = read_batches(spark, out, schema)
-    newest = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, ["user_id", "batch_id"]).drop("batch_id")
-
-
-def current_totals(spark: SparkSession, out: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The current value of every key of an update-mode output."""
-    return latest_per_key(read_batches(spark, out, schema), keys)
+    times = current_totals(spark, out, StructType.fromDDL(USER_TIMES))
+    bins = times.groupBy("user_id", F.window("event_ts", SESSION_GAP)).agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"),
+        F.sum("tx_count").alias("tx_count"), F.sum("amount_total").alias("amount_total"))
+    by_time = Window.partitionBy("user_id").orderBy("first")
+    gap = F.expr(f"INTERVAL {SESSION_GAP}")
+    begins = F.when(F.col("first") > F.lag("last").over(by_time) + gap, 1).otherwise(0)
+    return (bins.withColumn("begins", begins).withColumn("session", F.sum("begins").over(by_time))
+            .groupBy("user_id", "session")
+            .agg(F.min("first").alias("session_start"), (F.max("last") + gap).alias("session_end"),
+                 F.sum("tx_count").alias("tx_count"), F.sum("amount_total").cast(CENTS).alias("amount_total"))
+            .drop("session"))

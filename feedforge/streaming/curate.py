@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from feedforge.operators.curate import curate, split_run
+from feedforge.operators.enforce import enforce
 from feedforge.operators.fingerprint import fingerprint
+from feedforge.operators.incremental import without_ids
 from feedforge.schemas import HISTORY, LANDING, QUARANTINE
 from feedforge.streaming.common import read_batches, write_batch
 
-BATCH_TIME = "_batch_time"
+# History and quarantine columns of one handled row; the payload is kept only for rejected rows.
+HANDLED = StructType(HISTORY.fields + [f for f in QUARANTINE.fields if f.name not in HISTORY.fieldNames()])
 
 
 def start_curation(spark: SparkSession, landing_path: str, base_history: DataFrame, out: str,
                    checkpoint: str, max_files: int | None = None,
                    base_quarantine: DataFrame | None = None) -> StreamingQuery:
-    """Curate the landing folder as a stream into ``out/history`` and ``out/quarantine``.
+    """Curate the landing folder as a stream into ``out``.
 
     The stream keeps every row id it has handled in its state, so an id is
     passed on once over the stream's life (exact replays share the id);
     each micro-batch then skips ids of the base history (and base
-    quarantine) and writes a new attempt of its batch folders, so
-    reprocessing a batch after a failure gives the same rows and no batch
-    needs to read what earlier batches wrote.  ``structured_at`` is the
-    micro-batch time, which the checkpoint records, in whole seconds.
+    quarantine).  Accepted and rejected rows go out in one write, so a
+    micro-batch is evaluated once and stages nothing.  ``structured_at`` is
+    the micro-batch time, which the checkpoint records, in whole seconds.
     """
     reader = spark.readStream.schema(LANDING)
     if max_files:
@@ -33,30 +35,21 @@ def start_curation(spark: SparkSession, landing_path: str, base_history: DataFra
     stream = (reader.parquet(landing_path)
               .withColumn("raw_ref_id", fingerprint())
               .dropDuplicates(["raw_ref_id"])
-              .withColumn(BATCH_TIME, F.current_timestamp()))
-    history_out, quarantine_out = f"{out}/history", f"{out}/quarantine"
-    done = base_history.select(*HISTORY.fieldNames())
-    quarantined = (base_quarantine if base_quarantine is not None
-                   else spark.createDataFrame([], QUARANTINE))
+              .withColumn("structured_at", F.date_trunc("second", F.current_timestamp())))
+    done = [base_history] if base_quarantine is None else [base_history, base_quarantine]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch_time = batch.select(F.max(BATCH_TIME)).first()[0]
-        if batch_time is None:
-            return
-        stamp = F.date_trunc("second", F.lit(batch_time).cast("timestamp"))
-        rows = batch.drop(BATCH_TIME, "raw_ref_id")
-        run = curate(rows, done, quarantined, structured_at=stamp).checkpoint(eager=True)
-        parts = split_run(run)
-        write_batch(parts.history_rows, history_out, batch_id)
-        write_batch(parts.quarantine_rows, quarantine_out, batch_id)
+        rows = enforce(without_ids(batch, *done))
+        kept = F.when(F.col("reject_reason").isNotNull(), F.col("raw_payload"))
+        write_batch(rows.withColumn("raw_payload", kept).select(*HANDLED.fieldNames()), out, batch_id)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def curated_rows(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/history", HISTORY).drop("batch_id")
+    return read_batches(spark, out, HANDLED).filter("reject_reason IS NULL").select(*HISTORY.fieldNames())
 
 
 def quarantined_rows(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/quarantine", QUARANTINE).drop("batch_id")
+    return read_batches(spark, out, HANDLED).filter("reject_reason IS NOT NULL").select(*QUARANTINE.fieldNames())

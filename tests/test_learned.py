@@ -6,7 +6,11 @@ import collections
 import math
 import statistics
 
+from feedforge.operators.audit import summary_reviewer
+from feedforge.operators.models import transaction_anomaly_scores
 from feedforge.plans import models
+from feedforge.plans.stores import curate_into
+from feedforge.sources.history import history_scan
 from feedforge.sources.tables import read_table
 from tests.brute_force import enforce_row
 
@@ -54,19 +58,42 @@ def test_anomaly_scores_are_exact_z_scores(spark, sf_mid):
         logs[1][m].append(math.log1p(abs(a)))
 
     def z(values, x):
-        if len(values) < 3:
+        others = list(values)
+        others.remove(x)
+        if len(others) < 3:
             return None
-        sd = statistics.stdev(values)
-        return None if sd == 0 else (x - statistics.fmean(values)) / sd
+        return (x - statistics.fmean(others)) / max(statistics.stdev(others), 0.1)
 
     got = {(r.source_topic, r.source_partition, r.source_offset): r
            for r in models.transaction_anomaly_scores(spark, sf_mid).collect()}
     assert set(got) == set(tx)
     for key, (_, u, m, a) in tx.items():
         x = math.log1p(abs(a))
-        uz, mz = z(logs[0][u], x), z(logs[1][m], x)
+        uz, mz = (None if key in DEFAULTED else z(values[key], x) for values, key in zip(logs, (u, m)))
         r = got[key]
         for want, have in ((uz, r.user_z), (mz, r.merchant_z)):
             assert (want is None and have is None) or abs(want - have) < 1e-6
         assert abs(r.score - max(abs(uz or 0.0), abs(mz or 0.0))) < 1e-6
         assert r.unusual == (r.score > 3.0 or a <= 0)
+
+
+def test_one_extreme_amount_among_few_is_unusual(spark):
+    rows = [("t", 0, i, "u", f"m{i}", amount) for i, amount in enumerate([20.0, 22.0, 19.0, 21.0, 9000.0])]
+    tx = spark.createDataFrame(rows, "source_topic string, source_partition int, source_offset long, "
+                                     "user_id string, merchant_id string, amount double")
+    assert [r.amount for r in transaction_anomaly_scores(tx).filter("unusual").collect()] == [9000.0]
+
+
+def test_a_curation_run_is_reviewed_after_its_rows_are_stored(spark, sf_small, scratch):
+    def broken(batch_json):
+        raise ValueError("no reviewer today")
+
+    landing = read_table(spark, sf_small, "landed_messages")
+    base = read_table(spark, sf_small, "structured_history")
+    for name, reviewer, status in (("good", summary_reviewer, "reviewed"), ("bad", broken, "skipped")):
+        run = curate_into(spark, landing, base, f"{scratch}/{name}/h", f"{scratch}/{name}/q",
+                          reviewer=reviewer, review_path=f"{scratch}/{name}/r")
+        added = run.history_rows.count()
+        assert added == history_scan(spark, f"{scratch}/{name}/h").count() > 0
+        notes = spark.read.parquet(f"{scratch}/{name}/r").collect()
+        assert len(notes) == math.ceil(added / 500) and {n.status for n in notes} == {status}

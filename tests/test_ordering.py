@@ -45,16 +45,3 @@ def test_number_within_counts_each_group_from_one(spark):
     assert len(numbered) == len(rows)
 
 
-def test_session_merge_bridges_and_keeps_exact_gaps():
-    from feedforge.streaming.aggregates import merge_sessions
-
-    minute = 60_000_000
-    # Two sessions, 40 minutes apart, then a late row 20 minutes after the first.
-    s, e, n, t = merge_sessions([0, 40 * minute], [0, 40 * minute], [1, 1], ["1.10", "2.20"])
-    assert (s, e, n, t) == ([0, 40 * minute], [0, 40 * minute], [1, 1], ["1.10", "2.20"])
-    s, e, n, t = merge_sessions(s + [20 * minute], e + [20 * minute], n + [1], t + ["0.01"])
-    assert (s, e, n, t) == ([0], [40 * minute], [3], ["3.31"])
-    # Exactly thirty minutes continues a session; a microsecond more ends it.
-    s, e, n, _ = merge_sessions([0, 30 * minute, 60 * minute + 1], [0, 30 * minute, 60 * minute + 1],
-                                [1, 1, 1], ["1", "1", "1"])
-    assert (s, e, n) == ([0, 60 * minute + 1], [30 * minute, 60 * minute + 1], [2, 1])

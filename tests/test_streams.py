@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedforge.operators import spend as S
 from feedforge.operators.transactions import real_users, transactions
@@ -16,7 +19,7 @@ from feedforge.streaming.common import read_batches, run, write_batch
 from feedforge.streaming.curate import curated_rows, quarantined_rows, start_curation
 from feedforge.streaming.land import start_landing
 from feedforge.plans.stores import curate_into
-from feedforge.plans.streams import MERCHANT_COLUMNS, SESSION_COLUMNS, VELOCITY_COLUMNS
+from feedforge.plans.streams import MERCHANT_COLUMNS, VELOCITY_COLUMNS
 from tests.compare import assert_same, rows_of_spark
 
 
@@ -87,10 +90,19 @@ def test_curate_batch_second_run_adds_nothing(spark, sf_mid, scratch):
     assert second.report.first().status == "nothing_new"
 
 
-def test_aggregate_streams_equal_batch(spark, sf_mid, scratch):
-    parts = _split_landing(spark, sf_mid, f"{scratch}/parts")
-    outs = {}
-    for upto in (2, 4):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_aggregate_streams_equal_batch(spark, data_root, tables, scratch):
+    folder = os.path.join(data_root, tables)
+    landing = read_table(spark, folder, "landed_messages")
+    # Later landed copies of a position arrive first, so that the streams must take them back.
+    newest = F.row_number().over(Window.partitionBy("source_topic", "source_partition", "source_offset")
+                                 .orderBy(F.col("landed_at").desc()))
+    ranked = landing.withColumn("n", newest)
+    parts = [f"{scratch}/parts/{i}" for i in range(4)]
+    for i, part in enumerate(parts):
+        here = F.col("n") == i + 1 if i < 3 else F.col("n") > 3
+        ranked.filter(here).drop("n").coalesce(1).write.parquet(part)
+    for upto in (1, 2, 4):
         _stage(scratch, parts, upto)
         stream = AG.landing_stream(spark, f"{scratch}/in")
         run(lambda: AG.start_merchant_spend(stream, f"{scratch}/m", f"{scratch}/mck"))
@@ -98,14 +110,11 @@ def test_aggregate_streams_equal_batch(spark, sf_mid, scratch):
         run(lambda: AG.start_velocity(stream, f"{scratch}/v", f"{scratch}/vck"))
         stream = AG.landing_stream(spark, f"{scratch}/in")
         run(lambda: AG.start_user_sessions(stream, f"{scratch}/s", f"{scratch}/sck"))
-    tx = transactions(read_table(spark, sf_mid, "landed_messages"))
-    def schema(ddl):
-        return spark.createDataFrame([], ddl).schema
-
-    merchants = AG.current_totals(spark, f"{scratch}/m", schema(MERCHANT_COLUMNS), ["merchant_id"])
+    tx = transactions(landing)
+    merchants = AG.current_totals(spark, f"{scratch}/m", StructType.fromDDL(MERCHANT_COLUMNS))
     assert_same(rows_of_spark(merchants), rows_of_spark(S.merchant_totals(tx)))
 
-    velocity = AG.current_totals(spark, f"{scratch}/v", schema(VELOCITY_COLUMNS), ["user_id", "window_start"])
+    velocity = AG.current_totals(spark, f"{scratch}/v", StructType.fromDDL(VELOCITY_COLUMNS))
     users = real_users(tx)
     w = F.window("event_ts", "10 minutes")
     expected = users.groupBy(w, "user_id").agg(
@@ -115,7 +124,7 @@ def test_aggregate_streams_equal_batch(spark, sf_mid, scratch):
              F.col("window.end").alias("window_end"), "tx_count", "amount_total")
     assert_same(rows_of_spark(velocity), rows_of_spark(expected))
 
-    sessions = AG.current_sessions(spark, f"{scratch}/s", schema(SESSION_COLUMNS)).collect()
+    sessions = AG.current_sessions(spark, f"{scratch}/s").collect()
     by_user = {}
     for r in users.select("user_id", "event_ts").collect():
         by_user.setdefault(r.user_id, []).append(r.event_ts)

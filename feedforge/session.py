@@ -91,9 +91,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers.
 
-    Operators that run Python on executors (a reviewer callable, per-user
-    session state) send functions that refer to this package by name, so
-    each worker must be able to import it.  The package is zipped once per
+    Operators that run Python on executors (such as a reviewer callable)
+    send functions that refer to this package by name, so each worker must
+    be able to import it.  The package is zipped once per
     application on the driver and distributed with ``addPyFile``, as
     ``--py-files`` would; an installed copy makes this a harmless repeat.
     """

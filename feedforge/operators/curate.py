@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.operators.enforce import enforce, run_time
-from feedforge.operators.incremental import distinct_ids, report_of, unprocessed_rows
+from feedforge.operators.enforce import run_time
+from feedforge.operators.incremental import handled_rows, report_of, without_ids
 from feedforge.schemas import HISTORY_COLUMNS, QUARANTINE
 
 
@@ -32,10 +32,11 @@ def curate(landing: DataFrame, history: DataFrame, quarantine: DataFrame,
 
     Returns one row per id with the history columns plus ``reject_reason``
     and the quarantine's payload columns; split it with :func:`split_run`.
+    Rows sharing an id are exact replays, so any one of them will do.
     """
     stamp = structured_at if structured_at is not None else run_time()
-    todo = distinct_ids(unprocessed_rows(landing, history, quarantine))
-    return enforce(todo).withColumn("structured_at", stamp.cast("timestamp"))
+    todo = without_ids(handled_rows(landing), history, quarantine).distinct()
+    return todo.withColumn("structured_at", stamp.cast("timestamp"))
 
 
 def split_run(run: DataFrame) -> CurationRun:

@@ -7,7 +7,7 @@ pairs any one identifier can produce.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions.json import NUMERIC_TEXT
@@ -150,3 +150,67 @@ def customer_activity_profile(history: DataFrame, vertices: DataFrame) -> DataFr
         F.coalesce("tx_count", F.lit(0)).cast("bigint").alias("tx_count"),
         F.coalesce("total_amount", F.lit(0).cast("decimal(38,2)")).alias("total_amount"),
         F.coalesce("merchants", F.lit(0)).cast("bigint").alias("merchants"))
+
+
+def seen_with(links: DataFrame, risk: DataFrame) -> DataFrame:
+    """Per identifier: its customers, and the two of highest risk.
+
+    ``links`` has distinct (``customer_id``, ``identifier``).  Two are enough to
+    know the highest risk among all but any one customer, so no pairs of
+    customers are formed.  Each task keeps its own two before the shuffle.
+    """
+    counts = links.groupBy("identifier").agg(F.count(F.lit(1)).alias("customers"))
+    by_risk = Window.partitionBy("identifier").orderBy(F.col("risk_score").desc(), "customer_id")
+    top = (links.join(risk.filter("risk_score IS NOT NULL"), "customer_id")
+           .withColumn("place", F.row_number().over(by_risk)).filter("place <= 2")
+           .groupBy("identifier").agg(
+               F.max(F.when(F.col("place") == 1, F.col("customer_id"))).alias("riskiest"),
+               F.max("risk_score").alias("max_risk"),
+               F.max(F.when(F.col("place") == 2, F.col("risk_score"))).alias("next_risk")))
+    return counts.join(top, "identifier", "left")
+
+
+def session_guardrail(sessions: DataFrame, edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Every valid session with the customer's own risk and that of others seen on its address and device.
+
+    The session's own customer never counts among the others.  A missing
+    address or device, or one that nobody else used, gives 0 and no risk.
+    """
+    risk = risk_scores(vertices)
+    out = sessions.join(risk.withColumnRenamed("risk_score", "own_risk"), "customer_id", "left")
+    found = []
+    for kind, field, prefix in ((ACCESSED_FROM, "ip_address", "ip"), (REGISTERED_DEVICE, "device_id", "device")):
+        links = edges.filter(F.col("type") == kind).select(
+            F.col("src").alias("customer_id"), F.col("dst").alias("identifier")).distinct()
+        own = links.select("customer_id", F.col("identifier").alias(field), F.lit(1).alias("_own"))
+        others = seen_with(links, risk).withColumnRenamed("identifier", field)
+        own_is_top = F.col("riskiest") == F.col("customer_id")
+        count = F.coalesce("customers", F.lit(0)) - F.coalesce("_own", F.lit(0))
+        out = (out.join(own, ["customer_id", field], "left").join(others, field, "left")
+               .withColumn(f"{prefix}_customers", count.cast("bigint"))
+               .withColumn(f"{prefix}_max_risk",
+                           F.when(own_is_top, F.col("next_risk")).otherwise(F.col("max_risk")))
+               .drop("_own", "customers", "riskiest", "max_risk", "next_risk"))
+        found += [f"{prefix}_customers", f"{prefix}_max_risk"]
+    return out.select("key", "customer_id", "current_page", "own_risk", *found)
+
+
+def missing_edges(found: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges of ``found`` that the stored graph lacks, without a time."""
+    return found.join(edges, ["src", "dst", "type"], "left_anti").select(
+        "src", "dst", "type", F.lit(None).cast("timestamp").alias("ts"))
+
+
+def missing_vertices(found: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Vertices (``id``, ``label``) of ``found`` that the stored graph lacks, with their first properties."""
+    name = (F.when(F.col("label") == "IPAddress", "address").when(F.col("label") == "Device", "hardware_id"))
+    none = F.expr("CAST(map() AS MAP<STRING, STRING>)")
+    return found.join(vertices, ["id", "label"], "left_anti").select(
+        "id", "label", F.when(name.isNull(), none).otherwise(F.create_map(name, "id")).alias("properties"))
+
+
+def link_counts(edges: DataFrame) -> DataFrame:
+    """Per vertex id, the distinct edges that begin or end there."""
+    return (edges.select("src", "dst", "type").distinct()
+            .select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("id"))
+            .groupBy("id").agg(F.count(F.lit(1)).alias("links")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedforge.functions.text import utf8_text
 from feedforge.operators.enforce import enforce
 from feedforge.operators.fingerprint import fingerprint
+from feedforge.operators.transactions import POSITION
 from feedforge.schemas import LANDING_COLUMNS
 
 UNPROCESSED_COLUMNS = ["raw_ref_id", "source_topic", "source_partition", "source_offset",
@@ -61,29 +62,37 @@ def without_ids(rows: DataFrame, *skip_sets: DataFrame) -> DataFrame:
     return rows
 
 
-def distinct_ids(rows: DataFrame) -> DataFrame:
-    """One row per id.
+def handled_rows(landing: DataFrame) -> DataFrame:
+    """Landed rows with id, extracted fields and outcome, and the payload only of rejected ones.
 
-    The id is a digest of the position, topic, payload and landing time, so
-    rows sharing it are exact replays, equal in every column; a plain
-    ``distinct`` keeps one of each with a hash aggregation.
+    The columns leave through a generator, so that a join on the id stays
+    above the extraction and shuffles no accepted payload.
     """
-    return rows.distinct()
+    rows = enforce(landing.withColumn("raw_ref_id", fingerprint()))
+    payload = F.when(F.col("reject_reason").isNotNull(), F.col("raw_payload")).alias("raw_payload")
+    kept = ["raw_ref_id", *POSITION, "user_id", "merchant_id", "amount", "reject_reason"]
+    return rows.select(F.inline(F.array(F.struct(*kept, payload))))
 
 
-def next_batch(unprocessed: DataFrame, n: int = 10) -> DataFrame:
-    """The next ``n`` candidates in landing order; only their payloads are shuffled."""
-    ids = unprocessed.select(*LANDING_ORDER).distinct().orderBy(*LANDING_ORDER).limit(n).select("raw_ref_id")
-    first = unprocessed.join(F.broadcast(ids), "raw_ref_id", "left_semi").dropDuplicates(["raw_ref_id"])
+def next_batch(backlog: DataFrame, n: int = 10, *skip_sets: DataFrame) -> DataFrame:
+    """The next ``n`` rows in landing order whose id is in none of the skip sets.
+
+    They are picked by id and position; only their payloads are shuffled.
+    """
+    rows = backlog.withColumn("raw_ref_id", fingerprint()).select(*UNPROCESSED_COLUMNS)
+    # Through a generator, as in handled_rows: the join then shuffles no payload.
+    ids = (without_ids(rows.select(F.inline(F.array(F.struct(*LANDING_ORDER)))), *skip_sets).distinct()
+           .orderBy(*LANDING_ORDER).limit(n).select("raw_ref_id"))
+    first = rows.join(F.broadcast(ids), "raw_ref_id", "left_semi").dropDuplicates(["raw_ref_id"])
     w = Window.orderBy(*LANDING_ORDER)
     return first.select(F.row_number().over(w).cast("int").alias("pos"), *UNPROCESSED_COLUMNS)
 
 
-def run_report(unprocessed: DataFrame) -> DataFrame:
+def run_report(backlog: DataFrame, *skip_sets: DataFrame) -> DataFrame:
     """What one curation run over the backlog does: one row of counts."""
     # Rows of one id are equal, so the payloads need not be shuffled to count ids.
-    rows = enforce(unprocessed).select("raw_ref_id", "reject_reason").dropDuplicates(["raw_ref_id"])
-    counts = rows.agg(
+    rows = without_ids(handled_rows(backlog).select("raw_ref_id", "reject_reason"), *skip_sets)
+    counts = rows.dropDuplicates(["raw_ref_id"]).agg(
         F.count(F.lit(1)).alias("candidates"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),

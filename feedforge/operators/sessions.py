@@ -56,6 +56,13 @@ def valid_sessions(records: DataFrame) -> DataFrame:
     return records.filter(F.col("value_ok") & F.col("customer_id").isNotNull())
 
 
+def encode_sessions(records: DataFrame) -> DataFrame:
+    """Typed sessions as store entries, with the cart encoded twice; the inverse of :func:`session_records`."""
+    value = session_value(*[F.col(f) for f in SESSION_FIELDS], F.col("cart"))
+    return valid_sessions(records).select(
+        F.col("key").alias("entry"), session_key(F.col("customer_id")).alias("key"), value.alias("value"))
+
+
 def identity_edges(records: DataFrame) -> DataFrame:
     """Customer-to-address and customer-to-device edges of valid sessions."""
     s = valid_sessions(records)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedforge.functions.money import cents, sum_cents
 from feedforge.operators.ordering import exact_quantiles
 from feedforge.operators.transactions import DEFAULTED_IDS, POSITION
+from feedforge.session import staged
 
 HOUR_MICROS = 3_600_000_000
 
@@ -153,8 +154,9 @@ def heavy_users_approx(tx: DataFrame, share: float = 0.01) -> DataFrame:
     """Users with at least ``share`` of all transactions.
 
     Counts are combined inside each task before the shuffle, so the work is
-    one small row per user and task; the total is a scalar subquery.
+    one small row per user and task.  The counts are staged, since both the
+    total and the result are taken from them.
     """
-    counts = tx.groupBy("user_id").agg(F.count(F.lit(1)).alias("count_est"))
-    total = tx.select(F.count(F.lit(1))).scalar()
+    counts = staged(tx.groupBy("user_id").agg(F.count(F.lit(1)).alias("count_est")))
+    total = counts.select(F.sum("count_est")).scalar()
     return counts.filter(F.col("count_est") >= total * F.lit(share))

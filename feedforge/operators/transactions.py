@@ -36,3 +36,13 @@ def transactions(landing: DataFrame) -> DataFrame:
 def real_users(tx: DataFrame) -> DataFrame:
     """Transactions with an event time and a user id that is not a default."""
     return tx.filter(F.col("event_ts").isNotNull() & ~F.col("user_id").isin(DEFAULTED_IDS))
+
+
+def merchant_first_seen(tx: DataFrame) -> DataFrame:
+    """First and last event time of every pair of a real user and a merchant.
+
+    Event time decides, so a message that lands late can move the first time
+    back.  The pairs of a busy user combine inside each task.
+    """
+    return real_users(tx).groupBy("user_id", "merchant_id").agg(
+        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))

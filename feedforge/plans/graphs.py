@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedforge.operators import identity as ID
 from feedforge.operators import sessions as SE
 from feedforge.operators.audit import history_dedup
-from feedforge.session import prepare_session
-from feedforge.sources.tables import read_table
+from feedforge.schemas import EDGE, VERTEX
+from feedforge.session import prepare_session, work_dir
+from feedforge.sources.lake import lake_folders, publish, read_folders, write_folder
+from feedforge.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,3 +61,45 @@ def cluster_risk(spark: SparkSession, root: str) -> DataFrame:
 def customer_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     return ID.customer_activity_profile(history_dedup(_t(spark, root, "structured_history")),
                                         _t(spark, root, "graph_vertices"))
+
+
+def encode_session(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid session as an entry of the key-value store."""
+    return SE.encode_sessions(SE.session_records(_t(spark, root, "session_entries")))
+
+
+def session_guardrail(spark: SparkSession, root: str) -> DataFrame:
+    """Active sessions with the risk of their customer and of others on the same address or device."""
+    sessions = SE.valid_sessions(SE.session_records(_t(spark, root, "session_entries")))
+    return ID.session_guardrail(sessions, _t(spark, root, "graph_edges"), _t(spark, root, "graph_vertices"))
+
+
+def merge_sessions(spark: SparkSession, lake: str, sessions: DataFrame) -> DataFrame:
+    """Add what the sessions show and the lake's identity graph lacks, in one change of both tables.
+
+    The lake's ``vertices`` and ``edges`` keep all they hold.  Returns the
+    merged vertices: whether this merge added them, and their distinct edges.
+    """
+    found = SE.identity_edges(sessions).persist()
+    tables = lake_folders(spark, lake)
+    vertices = read_folders(spark, tables.get("vertices", []), VERTEX)
+    edges = read_folders(spark, tables.get("edges", []), EDGE)
+    new_vertices = write_folder(ID.missing_vertices(SE.identity_vertices(found), vertices), lake, "vertices")
+    new_edges = write_folder(ID.missing_edges(found, edges), lake, "edges")
+    found.unpersist()
+    publish(spark, lake, {"vertices": [*tables.get("vertices", []), new_vertices],
+                          "edges": [*tables.get("edges", []), new_edges]})
+    merged = vertices.withColumn("is_new", F.lit(False)).unionByName(
+        read_folders(spark, [new_vertices], VERTEX).withColumn("is_new", F.lit(True)))
+    links = ID.link_counts(edges.unionByName(read_folders(spark, [new_edges], EDGE)))
+    return merged.join(links, "id", "left").select(
+        "id", "label", "is_new", F.coalesce("links", F.lit(0)).cast("bigint").alias("links"))
+
+
+def identity_graph_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the active sessions into the stored identity graph."""
+    sessions = SE.session_records(_t(spark, root, "session_entries"))
+    lake = work_dir(spark, "identity-graph")
+    publish(spark, lake, {"vertices": [table_path(root, "graph_vertices")],
+                          "edges": [table_path(root, "graph_edges")]})
+    return merge_sessions(spark, lake, sessions)

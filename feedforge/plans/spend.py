@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.operators import spend as S
+from feedforge.operators.merchants import resolve_merchants
+from feedforge.operators.transactions import merchant_first_seen as first_seen
 from feedforge.operators.transactions import real_users, transactions
 from feedforge.session import prepare_session, staged
 from feedforge.sources.tables import read_table
@@ -51,8 +53,18 @@ def amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heavy_users_approx(spark: SparkSession, root: str) -> DataFrame:
-    return S.heavy_users_approx(staged(_tx(spark, root)))
+    return S.heavy_users_approx(_tx(spark, root))
 
 
 def transaction_graph(spark: SparkSession, root: str) -> DataFrame:
     return S.transaction_graph(_tx(spark, root))
+
+
+def merchant_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """When each user first and last bought at each merchant."""
+    return first_seen(_tx(spark, root))
+
+
+def merchant_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction with one merchant identity across the feeds."""
+    return resolve_merchants(_tx(spark, root), read_table(spark, root, "tx_requests"))

@@ -19,7 +19,7 @@ from feedforge.operators.curate import CurationRun, curate, split_run
 from feedforge.schemas import HISTORY, LANDING, ORDER_DOC, QUARANTINE
 from feedforge.session import prepare_session, work_dir
 from feedforge.sources.history import history_append, history_scan
-from feedforge.sources.snapshots import read_current, replace_dataset
+from feedforge.sources.snapshots import appended_files, current_paths, read_current, replace_dataset
 from feedforge.sources.tables import read_parquet, read_table, table_path
 
 LANDING_FILE_ROWS = 1_000_000
@@ -81,15 +81,29 @@ def landing_compaction(spark: SparkSession, root: str,
 
 
 def compact(spark: SparkSession, landing: DataFrame, target: str,
-            rows_per_file: int = LANDING_FILE_ROWS) -> DataFrame:
+            rows_per_file: int = LANDING_FILE_ROWS, replaces: list[str] | None = None) -> DataFrame:
+    """Load ``landing`` into ``target`` in broker order, in files of up to ``rows_per_file`` rows."""
     files = max(1, math.ceil(landing.count() / rows_per_file))
     ordered = landing.repartitionByRange(files, "source_topic", "source_partition", "source_offset")
     replace_dataset(ordered.sortWithinPartitions("source_topic", "source_partition",
                                                  "source_offset"),
-                    target, max_records_per_file=rows_per_file)
+                    target, max_records_per_file=rows_per_file, replaces=replaces)
     return read_current(spark, target, LANDING)
 
 
+def compact_in_place(spark: SparkSession, target: str, rows_per_file: int = LANDING_FILE_ROWS) -> DataFrame:
+    """Compact a landing folder that jobs and streams go on reading and landing into.
+
+    Rows landed while this runs, or later, stay visible beside the compacted
+    ones.  Streams that read the folder see the files as they were landed.
+    """
+    files = appended_files(spark, target)
+    paths = current_paths(spark, target, files)
+    if not paths:
+        return read_current(spark, target, LANDING)
+    return compact(spark, spark.read.schema(LANDING).parquet(*paths), target, rows_per_file, files)
+
+
 def history_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Repair history: one row per id, replacing the table as a new version."""
     prepare_session(spark)

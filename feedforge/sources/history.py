@@ -14,8 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from feedforge.functions.timefmt import SECONDS_FORMAT
 from feedforge.schemas import HISTORY, HISTORY_COLUMNS
-from feedforge.sources.snapshots import current_path
-from feedforge.sources.tables import _missing, read_parquet
+from feedforge.sources.snapshots import is_missing
+from feedforge.sources.tables import read_parquet
 
 CSV_OPTIONS = {
     "escape": '"',
@@ -39,7 +39,7 @@ def history_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         raw = spark.read.options(**CSV_OPTIONS).option("header", "false") \
             .schema(_CSV_TEXT).csv(path)
     except AnalysisException as err:
-        if _missing(err):
+        if is_missing(err):
             return spark.createDataFrame([], HISTORY)
         raise
     # The header line is the only row whose amount and time read as their
@@ -56,7 +56,7 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
     try:
         return spark.read.option("header", "false").schema(_CSV_TEXT).csv(path).limit(1).count() > 0
     except AnalysisException as err:
-        if _missing(err):
+        if is_missing(err):
             return False
         raise
 
@@ -67,7 +67,7 @@ def history_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if rows.isEmpty():
         return
     if fmt == "parquet":
-        rows.write.mode("append").parquet(current_path(df.sparkSession, path))
+        rows.write.mode("append").parquet(path)
         return
     spark = df.sparkSession
     if not _has_rows(spark, path):

@@ -7,18 +7,11 @@ for "no data".
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedforge.schemas import LANDING, TABLES
-from feedforge.sources.snapshots import current_path
-
-
-def _missing(err: AnalysisException) -> bool:
-    cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
-    name = cond() if cond else None
-    return name == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
+from feedforge.sources.snapshots import read_current
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -26,14 +19,10 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
     Reading a folder written by a streaming file sink goes through the sink's
     commit log, so files the writer never committed are not read.  A table
-    that was replaced as a whole is read from its newest version.
+    that was replaced as a whole is read from its newest version and the files
+    appended since.
     """
-    try:
-        return spark.read.schema(schema).parquet(current_path(spark, path))
-    except AnalysisException as err:
-        if _missing(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return read_current(spark, path, schema)
 
 
 def table_path(root: str, name: str) -> str:

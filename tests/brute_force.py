@@ -6,6 +6,8 @@ itself never does this.
 
 from __future__ import annotations
 
+import decimal
+import hashlib
 import json
 import math
 import re
@@ -101,3 +103,40 @@ def enforce_row(topic, payload):
     if not good:
         return "bad_amount", shape, None, None, None
     return None, shape, id_text(user), id_text(merchant), value
+
+
+def landed_id(r) -> str:
+    """The id of a landed row."""
+    landed = r.landed_at.strftime("%Y-%m-%d %H:%M:%S.%f")
+    payload = "None" if r.raw_payload is None else r.raw_payload
+    text = f"{r.source_partition}:{r.source_offset}_{r.source_topic}_{payload}_{landed}"
+    return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
+def position_of(r) -> tuple:
+    return r.source_topic, r.source_partition, r.source_offset
+
+
+def transactions(landed) -> dict:
+    """position -> (landed_at, user, merchant, amount, event_ts) of the earliest accepted copy."""
+    best = {}
+    for r in landed:
+        reason, _, user, merchant, amount = enforce_row(r.source_topic, r.raw_payload)
+        if reason is None:
+            copy = (r.landed_at, user, merchant, amount, r.event_ts)
+            best[position_of(r)] = min(best.get(position_of(r), copy), copy)
+    return best
+
+
+def cents(x: float) -> decimal.Decimal:
+    return decimal.Decimal(repr(x)).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+
+
+def risks(vertices) -> dict:
+    """Customer id -> risk score, None when missing or not a number."""
+    found = {}
+    for v in vertices:
+        if v.label == "Customer":
+            ok, value = amount_of((v.properties or {}).get("risk_score"))
+            found[v.id] = value if ok else None
+    return found

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 from feedforge.operators.enforce import accepted, enforce, enforce_schema
+from feedforge.operators.curate import curate
+from feedforge.operators.incremental import run_report
 from feedforge.plans import curation, feeds, spend
-from feedforge.sources.tables import read_parquet, table_path
-from feedforge.schemas import LANDING
+from feedforge.sources.tables import read_parquet, read_table, table_path
+from feedforge.schemas import LANDING, QUARANTINE
 
 
 def _plan(df) -> str:
@@ -46,3 +48,19 @@ def test_heavy_queries_never_gather_rows_into_one_partition(spark, sf_small):
 def test_daily_top_k_is_cut_in_every_task_before_the_day_shuffle(spark, sf_small):
     plan = spend.top_merchants_daily(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"WindowGroupLimit \[day#\d+\].*row_number\(\), 10, Partial", plan)
+
+
+def test_curation_shuffles_no_accepted_payload(spark, sf_small):
+    """The payload meets an exchange only after it was emptied for accepted rows."""
+    landing, history = _landing(spark, sf_small), read_table(spark, sf_small, "structured_history")
+    skipped = spark.createDataFrame([], QUARANTINE)
+    for df in (curate(landing, history, skipped).drop("raw_payload"), run_report(landing, history, skipped)):
+        plan = df._jdf.queryExecution().executedPlan()
+        exchanged = [line for line in plan.toString().splitlines() if re.search(r"\bJoin|HashAggregate", line)]
+        assert exchanged
+        scans = {m for m in re.findall(r"raw_payload#\d+", next(
+            line for line in plan.toString().splitlines() if "FileScan" in line and "raw_payload" in line))}
+        for node in exchanged:
+            assert not any(column in node for column in scans)
+        joins = plan.toString().split("Generate")[0]
+        assert "LeftAnti" in joins  # above the extraction, so no payload reaches it

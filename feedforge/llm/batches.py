@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -22,3 +23,21 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file, by default in the folder TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+_blank = re.compile(r"\s").search
+
+
+def text_slices(text: str, size: int = 1 << 20) -> Iterator[str]:
+    """``text`` in parts of about ``size`` characters, cut before white space, so that memory stays bounded.
+
+    A stretch without white space is never cut, however long it is.
+    """
+    start = 0
+    while len(text) - start > size:
+        cut = _blank(text, start + size)
+        if cut is None:
+            break
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]

@@ -11,7 +11,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import bpe_sql, credentials, fingerprints, language_model, near_vectors, ngram_join, packing, shards, token_counts, toxicity
+from feedforge.llm import (
+    bpe_sql, credentials, fingerprints, language_id, language_model, lexical_search, near_vectors, ngram_join, packing,
+    shards, token_counts, toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +99,15 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     dealt = shards.interleaved_shards(_table(spark, data_dir, "documents"), shards=16)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test questions."""
+    return lexical_search.top_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out from training."""
+    docs = _table(spark, data_dir, "documents")
+    found = language_id.predict_languages(docs, language_id.fit(docs.filter(~_held_out(4))))
+    return found.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score")

@@ -174,11 +174,19 @@ def document_frequencies(docs: DataFrame, text_col: str = "text", lanes: int = 3
     return texts, counts
 
 
-def training_sample(docs: DataFrame, per_language: int, id_col: str, text_col: str, lang_col: str) -> pa.Table:
-    """(lang, buckets, counts) of up to ``per_language`` texts of each language."""
-    w = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+def training_sample(docs: DataFrame, per_language: int, languages: int, id_col: str, text_col: str,
+                    lang_col: str) -> pa.Table:
+    """(lang, buckets, counts) of up to ``per_language`` texts of each of the most frequent ``languages``.
+
+    A hash of the id thins out frequent languages first, so that ranking gets
+    about twice the rows it keeps, however many texts a language has.
+    """
     named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    drawn = (named.filter("lang IS NOT NULL").select("id", "lang").withColumn("place", F.row_number().over(w))
+    labelled = named.filter("lang IS NOT NULL").select("id", "lang")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    share = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_000_000)) * F.col("count") < 2_000_000_000 * per_language
+    w = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    drawn = (labelled.join(F.broadcast(sizes), "lang").filter(share).withColumn("place", F.row_number().over(w))
              .filter(F.col("place") <= per_language).select("id", "lang").distinct())
     texts = named.join(F.broadcast(drawn), ["id", "lang"], "left_semi").select("lang", "text")
 
@@ -197,16 +205,17 @@ def training_sample(docs: DataFrame, per_language: int, id_col: str, text_col: s
     return map_batches(texts, grams, "lang string, buckets array<int>, counts array<long>").toArrow()
 
 
-def fit(docs: DataFrame, per_language: int = 1500, epochs: int = 3, rate: float = 0.5, l1: float = 1e-4,
+def fit(docs: DataFrame, per_language: int = 1500, most_languages: int = 200, epochs: int = 3, rate: float = 0.5, l1: float = 1e-4,
         l2: float = 1e-3, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn the languages that ``docs`` are labelled with.
 
-    Texts that are null or without letters, and null labels, teach nothing;
+    Weights come from up to ``per_language`` texts of each of the
+    ``most_languages`` most frequent languages.  Texts that are null or without letters, and null labels, teach nothing;
     without any other text, every text is UNDETERMINED.
     """
     texts, holding = document_frequencies(docs, text_col)
     idf = np.log((1 + texts) / (1 + holding)) + 1
-    sample = training_sample(docs, per_language, id_col, text_col, lang_col)
+    sample = training_sample(docs, per_language, most_languages, id_col, text_col, lang_col)
     rows = [(lang, np.array(b), np.array(n, float)) for lang, b, n in zip(*(c.to_pylist() for c in sample.columns)) if b]
     languages = sorted({lang for lang, _, _ in rows})
     if not languages:

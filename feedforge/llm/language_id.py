@@ -205,13 +205,15 @@ def training_sample(docs: DataFrame, per_language: int, languages: int, id_col:
     return map_batches(texts, grams, "lang string, buckets array<int>, counts array<long>").toArrow()
 
 
-def fit(docs: DataFrame, per_language: int = 1500, most_languages: int = 200, epochs: int = 3, rate: float = 0.5, l1: float = 1e-4,
-        l2: float = 1e-3, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def fit(docs: DataFrame, per_language: int = 1500, most_languages: int = 200, epochs: int = 3, rate: float = 0.5,
+        l1: float = 1e-4, l2: float = 1e-3, id_col: str = "doc_id", text_col: str = "text",
+        lang_col: str = "lang") -> LanguageModel:
     """Learn the languages that ``docs`` are labelled with.
 
     Weights come from up to ``per_language`` texts of each of the
-    ``most_languages`` most frequent languages.  Texts that are null or without letters, and null labels, teach nothing;
-    without any other text, every text is UNDETERMINED.
+    ``most_languages`` most frequent languages.  Texts that are null or
+    without letters, and null labels, teach nothing; without any other text,
+    every text is UNDETERMINED.
     """
     texts, holding = document_frequencies(docs, text_col)
     idf = np.log((1 + texts) / (1 + holding)) + 1

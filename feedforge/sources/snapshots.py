@@ -36,6 +36,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none when it does not exist."""
+    fs, hpath, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def committed_versions(spark: SparkSession, target: str) -> list[str]:
     fs, hpath, jvm = _fs(spark, target)
     if not fs.exists(hpath):

@@ -8,6 +8,8 @@ one counted so far is taken back and the earlier one is added.
 A micro-batch therefore writes changes: for each key it touched, by how much
 the count and the total moved.  The sum of a key's changes is its current
 value.  No watermark drops rows, since event times may trail by days.
+:func:`merge_changes` adds up what finished micro-batches wrote, also while
+the stream runs, so that reading the current values stays cheap.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from feedforge.functions.money import CENTS, cents, sum_cents
 from feedforge.operators.enforce import accepted, enforce
 from feedforge.operators.transactions import POSITION, TX_COLUMNS, real_users
 from feedforge.schemas import LANDING
-from feedforge.streaming.common import read_batches, write_batch
+from feedforge.sources.snapshots import committed_versions
+from feedforge.streaming.common import batch_ids, read_batches, write_batch
 
 WINDOW = "10 minutes"
 SESSION_GAP = "30 minutes"
@@ -94,12 +97,46 @@ def start_user_sessions(landing: DataFrame, out: str, checkpoint: str) -> Stream
                   .withColumnRenamed("total", "amount_total"))
 
 
+MERGED = "_merged"
+
+
+def _merged(spark: SparkSession, out: str, schema: StructType) -> tuple[int, DataFrame]:
+    """(last batch whose changes are merged, the merged totals)."""
+    versions = committed_versions(spark, f"{out}/{MERGED}")
+    if not versions:
+        return -1, spark.createDataFrame([], schema)
+    return int(versions[-1][1:]), spark.read.schema(schema).parquet(f"{out}/{MERGED}/{versions[-1]}")
+
+
+def _totals(spark: SparkSession, out: str, schema: StructType, until: int | None = None) -> DataFrame:
+    *keys, count, total = schema.fieldNames()
+    last, merged = _merged(spark, out, schema)
+    changes = read_batches(spark, out, schema, last, until).select(*schema.fieldNames())
+    return merged.unionByName(changes).groupBy(*keys).agg(
+        F.sum(count).alias(count), F.sum(total).cast(CENTS).alias(total))
+
+
+def merge_changes(spark: SparkSession, out: str, schema: StructType) -> int:
+    """Merge all finished micro-batches' changes into one table; returns the last batch it covers.
+
+    The newest batch is left out, since a restart may write it again.  Every
+    earlier one is final: a stream begins a batch only after the one before is
+    committed.  Readers take the merged table with the later changes, so they
+    see the same totals before, during and after a merge.
+    """
+    final = batch_ids(spark, out)[:-1]
+    last, _ = _merged(spark, out, schema)
+    if not final or final[-1] <= last:
+        return last
+    count, total = schema.fieldNames()[-2:]
+    rows = _totals(spark, out, schema, final[-1]).filter((F.col(count) != 0) | (F.col(total) != 0))
+    rows.write.mode("errorifexists").parquet(f"{out}/{MERGED}/v{final[-1]:019d}")
+    return final[-1]
+
+
 def current_totals(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """The current count and total, the last two columns of ``schema``, for each of its other columns."""
-    *keys, count, total = schema.fieldNames()
-    return (read_batches(spark, out, schema).groupBy(*keys)
-            .agg(F.sum(count).alias(count), F.sum(total).cast(CENTS).alias(total))
-            .filter(F.col(count) > 0))
+    return _totals(spark, out, schema).filter(F.col(schema.fieldNames()[-2]) > 0)
 
 
 def current_sessions(spark: SparkSession, out: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from feedforge.sources.tables import read_parquet
+from feedforge.sources.snapshots import folder_names
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
@@ -34,14 +34,21 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(batch_folder(out, batch_id))
 
 
-def read_batches(spark: SparkSession, out: str, schema: StructType,
-                 before: int | None = None) -> DataFrame:
-    """Rows of the newest attempt of every batch (optionally batches < ``before``)."""
+def batch_ids(spark: SparkSession, out: str) -> list[int]:
+    """Ids of all batches that began to write, ascending."""
+    return sorted(int(name.split("=")[1]) for name in folder_names(spark, out) if name.startswith(f"{BATCH_COLUMN}="))
+
+
+def read_batches(spark: SparkSession, out: str, schema: StructType, after: int = -1,
+                 until: int | None = None) -> DataFrame:
+    """Rows of the newest attempt of every batch, or of those after ``after`` up to ``until``."""
     full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType()),
                                        StructField(ATTEMPT_COLUMN, StringType())])
-    rows = read_parquet(spark, out, full)
-    if before is not None:
-        rows = rows.filter(F.col(BATCH_COLUMN) < before)
+    wanted = [f"{out.rstrip('/')}/{BATCH_COLUMN}={n}" for n in batch_ids(spark, out)
+              if n > after and (until is None or n <= until)]
+    if not wanted:
+        return spark.createDataFrame([], full).drop(ATTEMPT_COLUMN)
+    rows = spark.read.schema(full).option("basePath", out).parquet(*wanted)
     newest = rows.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     return rows.join(newest, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 

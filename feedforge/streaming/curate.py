@@ -25,7 +25,9 @@ def start_curation(spark: SparkSession, landing_path: str, base_history: DataFra
     The stream keeps every row id it has handled in its state, so an id is
     passed on once over the stream's life (exact replays share the id);
     each micro-batch then skips ids of the base history (and base
-    quarantine).  Accepted and rejected rows go out in one write, so a
+    quarantine).  A row is curated only after it landed, so a micro-batch
+    reads just the runs since its oldest row, and none once the rows that
+    earlier runs could have seen are worked through.  Accepted and rejected rows go out in one write, so a
     micro-batch is evaluated once and stages nothing.  ``structured_at`` is
     the micro-batch time, which the checkpoint records, in whole seconds.
     """
@@ -36,12 +38,18 @@ def start_curation(spark: SparkSession, landing_path: str, base_history: DataFra
               .withColumn("raw_ref_id", fingerprint())
               .dropDuplicates(["raw_ref_id"])
               .withColumn("structured_at", F.date_trunc("second", F.current_timestamp())))
-    done = [base_history] if base_quarantine is None else [base_history, base_quarantine]
+    done = [(store, store.agg(F.max("structured_at")).first()[0])
+            for store in (base_history, base_quarantine) if store is not None]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = enforce(without_ids(batch, *done))
+        batch.persist()
+        oldest = batch.agg(F.date_trunc("second", F.min("landed_at"))).first()[0]
+        since = [store.filter(F.col("structured_at") >= oldest) for store, newest in done
+                 if oldest and newest and newest >= oldest]
+        rows = enforce(without_ids(batch, *since))
         kept = F.when(F.col("reject_reason").isNotNull(), F.col("raw_payload"))
         write_batch(rows.withColumn("raw_payload", kept).select(*HANDLED.fieldNames()), out, batch_id)
+        batch.unpersist()
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -11,15 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedforge.operators import spend as S
+from feedforge.operators.incremental import landing_projection
 from feedforge.operators.transactions import real_users, transactions
+from feedforge.plans import upkeep
 from feedforge.schemas import HISTORY, LANDING
 from feedforge.sources.tables import read_parquet, read_table
+from feedforge.sources.topics import topic_source
 from feedforge.streaming import aggregates as AG
+from feedforge.streaming import curate
 from feedforge.streaming.common import read_batches, run, write_batch
 from feedforge.streaming.curate import curated_rows, quarantined_rows, start_curation
 from feedforge.streaming.land import start_landing
+from feedforge.streaming.screen import known_pairs, start_screening
 from feedforge.plans.stores import curate_into
-from feedforge.plans.streams import MERCHANT_COLUMNS, VELOCITY_COLUMNS
+from feedforge.plans.streams import MERCHANT_COLUMNS, SCREENED_COLUMNS, VELOCITY_COLUMNS
+from tests import brute_force
 from tests.compare import assert_same, rows_of_spark
 
 
@@ -110,6 +117,8 @@ def test_aggregate_streams_equal_batch(spark, data_root, tables, scratch):
         run(lambda: AG.start_velocity(stream, f"{scratch}/v", f"{scratch}/vck"))
         stream = AG.landing_stream(spark, f"{scratch}/in")
         run(lambda: AG.start_user_sessions(stream, f"{scratch}/s", f"{scratch}/sck"))
+        AG.merge_changes(spark, f"{scratch}/m", StructType.fromDDL(MERCHANT_COLUMNS))  # merging changes no total
+        AG.merge_changes(spark, f"{scratch}/s", StructType.fromDDL(AG.USER_TIMES))
     tx = transactions(landing)
     merchants = AG.current_totals(spark, f"{scratch}/m", StructType.fromDDL(MERCHANT_COLUMNS))
     assert_same(rows_of_spark(merchants), rows_of_spark(S.merchant_totals(tx)))
@@ -152,3 +161,83 @@ def test_a_replayed_batch_counts_once(spark, scratch):
     write_batch(rows, f"{scratch}/out", 1)  # the replay of batch 1 after a failure
     got = read_batches(spark, f"{scratch}/out", HISTORY)
     assert sorted(r.batch_id for r in got.collect()) == [0, 1]
+
+
+def test_merged_changes_keep_totals_and_bound_reads(spark, scratch):
+    schema, out = StructType.fromDDL(MERCHANT_COLUMNS), f"{scratch}/out"
+
+    def change(batch, *rows):
+        write_batch(spark.createDataFrame([(m, n, Decimal(t)) for m, n, t in rows], schema), out, batch)
+
+    def totals():
+        return {r.merchant_id: (r.tx_count, r.total_amount) for r in AG.current_totals(spark, out, schema).collect()}
+
+    assert AG.merge_changes(spark, out, schema) == -1 and totals() == {}
+    change(0, ("a", 2, "3.00"), ("b", 1, "1.50"))
+    assert AG.merge_changes(spark, out, schema) == -1  # a restart may still write batch 0 again
+    change(0, ("a", 2, "3.00"), ("b", 1, "1.50"))
+    change(1, ("a", 0, "-0.50"), ("b", -1, "-1.50"))
+    before = totals()
+    assert before == {"a": (2, Decimal("2.50"))}
+    assert AG.merge_changes(spark, out, schema) == 0 and totals() == before
+    change(1, ("a", 0, "-0.50"), ("b", -1, "-1.50"))  # replayed after the merge
+    assert totals() == before
+    change(2, ("b", 1, "9.00"))
+    assert AG.merge_changes(spark, out, schema) == 1 == AG.merge_changes(spark, out, schema)
+    assert totals() == before | {"b": (1, Decimal("9.00"))}
+    read = AG.current_totals(spark, out, schema).inputFiles()
+    assert read and not any("batch_id=0" in f or "batch_id=1" in f for f in read)
+
+
+def test_new_rows_are_curated_without_reading_the_history(spark, sf_small, scratch, monkeypatch):
+    """The history is read for rows that an earlier run may have curated, and for no others."""
+    landing = read_table(spark, sf_small, "landed_messages")
+    history = read_table(spark, sf_small, "structured_history")
+    newest = history.agg(F.max("structured_at")).first()[0]
+    asked, without = [], curate.without_ids
+
+    def watched(rows, *stores):
+        asked.append(len(stores))
+        return without(rows, *stores)
+
+    monkeypatch.setattr(curate, "without_ids", watched)
+    for new in (False, True):
+        landing.filter((F.col("landed_at") > newest) == new).write.mode("append").parquet(f"{scratch}/in")
+        run(lambda: start_curation(spark, f"{scratch}/in", history, f"{scratch}/out", f"{scratch}/ck"))
+    assert asked == [1, 0]
+    batch = curate_into(spark, landing, history, f"{scratch}/bh", f"{scratch}/bq").history_rows
+    assert_same(rows_of_spark(curated_rows(spark, f"{scratch}/out").drop("structured_at")),
+                rows_of_spark(batch.drop("structured_at")))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_screening_resumes_and_equals_plain_python(spark, data_root, tables, scratch):
+    folder = os.path.join(data_root, tables)
+    records, vertices = read_table(spark, folder, "feed_records"), read_table(spark, folder, "graph_vertices")
+    landed = read_table(spark, folder, "landed_messages")
+    pairs = known_pairs(landed).checkpoint()
+    for part in (0, 1, 1):  # the last part is delivered again
+        records.filter(F.col("offset") % 2 == part).write.mode("append").parquet(f"{scratch}/feed")
+        run(lambda: start_screening(topic_source(spark, f"{scratch}/feed"), pairs, vertices, f"{scratch}/out",
+                                    f"{scratch}/ck"))
+    bought = {(user, merchant) for _, user, merchant, _, _ in brute_force.transactions(landed.collect()).values()}
+    risk = brute_force.risks(vertices.collect())
+    expected = set()
+    for r in records.collect():
+        text = None if r.value is None else r.value.decode("utf-8", "replace")
+        reason, _, user, merchant, amount = brute_force.enforce_row(r.topic, text)
+        if reason is None and user not in ("Unknown", "None"):
+            expected.add((r.topic, r.partition, r.offset, r.timestamp, user, merchant, amount, risk.get(user),
+                          (user, merchant) not in bought))
+    got = read_parquet(spark, f"{scratch}/out", StructType.fromDDL(SCREENED_COLUMNS)).collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_upkeep_in_rounds_gives_the_totals_of_everything(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    landed = read_table(spark, folder, "landed_messages")
+    pending = landing_projection(read_table(spark, folder, "feed_records")).join(
+        landed, ["source_topic", "source_partition", "source_offset"], "left_anti")
+    expected = S.merchant_totals(transactions(landed.unionByName(pending)))
+    assert_same(rows_of_spark(upkeep.lake_upkeep(spark, folder)), rows_of_spark(expected))

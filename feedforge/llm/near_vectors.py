@@ -2,17 +2,19 @@
 
 Equal vectors count as one with a weight.  Every vector keeps a short list of
 its nearest known neighbours.  The first lists come from sorting the vectors
-along random hyperplanes.  Then neighbours of neighbours are compared, again
-and again, as near vectors tend to have near vectors in common.
+by the sides of random hyperplanes they lie on.  Then neighbours of neighbours
+are compared, again and again, as near vectors tend to have near vectors in
+common, and each round adds another such order.  Lists that are full of links
+are doubled in length.
 
 Links connect vectors to groups.  Neighbours in a vector's own group do not
 compete with others for its list, and each other group takes one place there,
 so a large group never hides the next one.  Every pair within a group is
 compared in blocks at the end; none becomes a row.
 
-After each round an audit compares a sample of vectors with all others.  Where
-the rounds do not find enough of the true links, all vectors of equal label
-are compared.
+After each round an audit compares a sample of vectors with all others.  Only
+where the rounds do not find enough of the true links, all vectors of equal
+label are compared as a last resort.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from feedforge.llm.batches import map_batches
 from feedforge.session import ship_package, work_dir
 
 BLOCK = 1024
+ORDERS = 5  # of the vectors, from which the first lists are taken
+REACH = 6
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -50,7 +54,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _first_links(nodes: DataFrame, seed: int, reach: int) -> DataFrame:
-    """(a, b, near) for vectors that follow each other closely when sorted by random hyperplanes' sides."""
+    """(a, b, near) for vectors of ``nodes`` (node, label, vector) at most ``reach`` places apart in one order.
+
+    Vectors are sorted by the sides of random hyperplanes that they lie on, so
+    near ones tend to be close together.
+    """
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +76,7 @@ def _first_links(nodes: DataFrame, seed: int, reach: int) -> DataFrame:
                 yield pa.record_batch([pa.array(x[same]) for x in (node[:-step], node[step:], near)],
                                       names=["a", "b", "near"])
 
-    coded = map_batches(nodes, sides, "node long, label long, vector array<double>, code long")
+    coded = map_batches(nodes.select("node", "label", "vector"), sides, "node long, label long, vector array<double>, code long")
     return map_batches(coded.repartitionByRange("label", "code").sortWithinPartitions("label", "code")
                        .select("node", "label", "vector"), follow, "a long, b long, near double")
 
@@ -247,6 +255,34 @@ def audit_recall(nodes: DataFrame, groups: DataFrame, least: float, queries: int
                   / np.bincount(links, weight)[np.unique(links)]).min())
 
 
+def _full_of_links(lists: DataFrame, groups: DataFrame, size: int, least: float) -> bool:
+    """Whether some node has ``size`` links to other groups, so that its list may hide more."""
+    own = groups.select("node", F.col("component").alias("own"))
+    linked = lists.filter(F.col("near") >= least).join(own, "node").join(
+        groups.select(F.col("node").alias("other"), "component"), "other").filter("own <> component")
+    return not linked.groupBy("node").count().filter(F.col("count") >= size).isEmpty()
+
+
+def descend(nodes: DataFrame, least: float, neighbours: int, recall: float, most_rounds: int) -> DataFrame:
+    """(node, component): groups of ``nodes`` connected by links of at least ``least``."""
+    groups, size = nodes.select("node", F.col("node").alias("component")), neighbours
+    known = _first_links(nodes, 0, REACH)
+    for seed in range(1, ORDERS):
+        known = known.union(_first_links(nodes, seed, REACH))
+    lists = _stored(_best(known, groups, size))
+    for turn in range(most_rounds):
+        known = lists.toDF("a", "b", "near").union(_neighbours_of_neighbours(nodes, lists, groups, size)) \
+            .union(_first_links(nodes, ORDERS + turn, REACH))
+        if _full_of_links(lists, groups, size, least):
+            size *= 2
+        lists = _stored(_best(known, groups, size))
+        links = lists.filter(F.col("near") >= least).select(F.col("node").alias("a"), F.col("other").alias("b"))
+        groups = _joined(groups, links)
+        if audit_recall(nodes, groups, least) >= recall:
+            return groups
+    return _joined(groups, all_links(nodes, least))
+
+
 def near_duplicates(vectors: DataFrame, least: float = 0.93, neighbours: int = 10, recall: float = 0.97,
                     most_rounds: int = 6, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label") -> DataFrame:
@@ -276,17 +312,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, neighbours: int = 1
         F.first("label").alias("label"), F.first("vector").alias("vector"), F.count(F.lit(1)).alias("weight"),
         F.min("id").alias("id")))
 
-    groups = nodes.select("node", F.col("node").alias("component"))
-    lists = _stored(_best(_first_links(nodes, 1, 6).union(_first_links(nodes, 2, 6)), groups, neighbours))
-    for _ in range(most_rounds):
-        lists = _stored(_best(lists.toDF("a", "b", "near").union(
-            _neighbours_of_neighbours(nodes, lists, groups, neighbours)), groups, neighbours))
-        links = lists.filter(F.col("near") >= least).select(F.col("node").alias("a"), F.col("other").alias("b"))
-        groups = _joined(groups, links)
-        if audit_recall(nodes, groups, least) >= recall:
-            break
-    else:
-        groups = _joined(groups, all_links(nodes, least))
+    groups = descend(nodes, least, neighbours, recall, most_rounds)
     several = groups.join(groups.filter("node <> component").select("component").distinct(), "component", "left_semi")
     least_id = groups.join(nodes.select("node", "id"), "node").groupBy("component").agg(F.min("id").alias("component_id"))
     found = groups.join(least_id, "component").join(nodes.select("node", "weight"), "node") \

@@ -21,33 +21,34 @@ from pyspark.sql.types import StructType
 
 from feedforge.llm.batches import map_batches, tokenizer_file
 from feedforge.llm.token_counts import merged
-from feedforge.llm.vocabulary import load_ranks, split_words, stretches
-
-# A symbol's id is its word's number * 512 + its first byte's place; `next` is
-# the id of the symbol after it.  `best` is the pair a word contracts: rank,
-# left place, right place and the place after the right one, packed in that
-# order (bits 26 up, 18-25, 9-17, 0-8), so that the least one is the leftmost
-# of the lowest rank.  The left symbol takes the pair's rank as its token, the
-# right one goes.  A word without a pair is finished and drops out.
+from feedforge.llm.vocabulary import load_ranks, stretches, word_splitter
+
+# A symbol's id is its word's number and its first byte's place, in {bits} bits;
+# `next` is the id of the symbol after it.  `best` is the pair a word contracts:
+# rank, left place, right place and the place after the right one, packed in that
+# order, so that the least one is the leftmost of the lowest rank.  The left symbol
+# takes the pair's rank as its token, the right one goes.  A word without a pair is
+# finished and drops out.
 ENCODE = """
 WITH RECURSIVE steps AS (
     SELECT 0 AS step, id, id + 1 AS next, token FROM symbols
     UNION ALL
     SELECT step + 1, id,
-           CASE WHEN id & 511 = best >> 18 & 255 THEN (id >> 9 << 9) + (best & 511) ELSE next END,
-           CASE WHEN id & 511 = best >> 18 & 255 THEN best >> 26 ELSE token END
+           CASE WHEN id & {last} = best >> 2 * {bits} & {last} THEN (id >> {bits} << {bits}) + (best & {last}) ELSE next END,
+           CASE WHEN id & {last} = best >> 2 * {bits} & {last} THEN best >> 3 * {bits} ELSE token END
     FROM steps JOIN (
-        SELECT l.id >> 9 AS word,
-               min(((merges.rank * 256 + (l.id & 511)) * 512 + (r.id & 511)) * 512 + (r.next & 511)) AS best
+        SELECT l.id >> {bits} AS word,
+               min(((merges.rank * ({last} + 1) + (l.id & {last})) * ({last} + 1) + (r.id & {last})) * ({last} + 1)
+                   + (r.next & {last})) AS best
         FROM steps AS l JOIN steps AS r ON l.next = r.id
              JOIN merges ON merges.pair = l.token * 65536 + r.token
         GROUP BY word
-    ) AS chosen ON chosen.word = id >> 9
-    WHERE id & 511 <> best >> 9 & 511
+    ) AS chosen ON chosen.word = id >> {bits}
+    WHERE id & {last} <> best >> {bits} & {last}
 )
 SELECT last.word, list(token ORDER BY id) AS ids
-FROM steps JOIN (SELECT id >> 9 AS word, max(step) AS step FROM steps GROUP BY word) AS last
-     ON last.word = id >> 9 AND last.step = steps.step
+FROM steps JOIN (SELECT id >> {bits} AS word, max(step) AS step FROM steps GROUP BY word) AS last
+     ON last.word = id >> {bits} AND last.step = steps.step
 GROUP BY last.word
 """
 
@@ -58,9 +59,10 @@ JOIN vocabulary USING (rank)
 GROUP BY word
 """
 
-# A longer word is merged in Python: each step of the query rewrites the whole word.
-LONGEST_WORD = 255
-WORDS_AT_ONCE = 20_000
+# Bits of a place within a word, and how many words of that length one query codes.
+# Each step rewrites every open word whole, so long words go apart from the others.
+# What 16 bits of rank and three places leave no room for is merged in Python.
+PLACES = ((9, 20_000), (15, 200))
 TEXT_AT_ONCE = 4_000_000
 
 
@@ -85,21 +87,25 @@ class WordCoder:
     def encode(self, words: list[bytes]) -> list[list[int]]:
         """The ids of each non-empty word."""
         ids: list = [[self.ranks[word]] if word in self.ranks else None for word in words]
-        for i, word in enumerate(words):
-            if ids[i] is None and len(word) > LONGEST_WORD:
-                ids[i] = [self.ranks[token] for token in merged(word, self.ranks)]
-        open_words = [i for i, found in enumerate(ids) if found is None]
-        for first in range(0, len(open_words), WORDS_AT_ONCE):
-            part = open_words[first:first + WORDS_AT_ONCE]
-            lengths = np.array([len(words[i]) for i in part])
-            data = np.frombuffer(b"".join(words[i] for i in part), np.uint8)
-            begins = np.cumsum(lengths) - lengths
-            symbol = np.repeat(np.arange(len(part)) * 512 - begins, lengths) + np.arange(len(data))
-            self.db.register("symbols", pa.table({"id": symbol, "token": self.single[data]}))
-            coded = self.db.sql(ENCODE).to_arrow_table()
-            for word, found in zip(coded["word"].to_pylist(), coded["ids"].to_pylist()):
-                ids[part[word]] = found
-        return ids
+        shortest = 0
+        for bits, at_once in PLACES:
+            open_words = [i for i, found in enumerate(ids) if found is None and shortest <= len(words[i]) < 1 << bits]
+            for first in range(0, len(open_words), at_once):
+                part = open_words[first:first + at_once]
+                for i, found in zip(part, self._contracted([words[i] for i in part], bits)):
+                    ids[i] = found
+            shortest = 1 << bits
+        return [[self.ranks[token] for token in merged(word, self.ranks)] if found is None else found
+                for word, found in zip(words, ids)]
+
+    def _contracted(self, words: list[bytes], bits: int) -> list[list[int]]:
+        lengths = np.array([len(word) for word in words])
+        begins = np.cumsum(lengths) - lengths
+        data = np.frombuffer(b"".join(words), np.uint8)
+        symbol = np.repeat((np.arange(len(words)) << bits) - begins, lengths) + np.arange(len(data))
+        self.db.register("symbols", pa.table({"id": symbol, "token": self.single[data]}))
+        coded = self.db.sql(ENCODE.format(bits=bits, last=(1 << bits) - 1)).to_arrow_table()
+        return [ids for _, ids in sorted(zip(coded["word"].to_pylist(), coded["ids"].to_pylist()))]
 
     def decode(self, ids: list[list[int]]) -> list[bytes]:
         """The bytes of each non-empty id list."""
@@ -111,6 +117,7 @@ class WordCoder:
 
 def words_of(text: str) -> list[str]:
     """The matches of the split pattern, in order."""
+    split_words = word_splitter()
     first, *rest = stretches(text)
     words = split_words(first)
     for stretch in rest:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm.batches import map_batches, tokenizer_file
-from feedforge.llm.vocabulary import END_OF_TEXT, Memo, load_ranks, split_words
+from feedforge.llm.vocabulary import END_OF_TEXT, Memo, load_ranks, word_splitter
 
 
 def merged(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
@@ -67,6 +67,7 @@ def text_counter(ranks_file: str):
             n = words[word] = len(merged(word.encode(), ranks))
         return n
 
+    split_words = word_splitter()
     memo = Memo(lambda unknown: [sum(map(count, split_words(s))) for s in unknown])
 
     def count_text(text: str) -> int:

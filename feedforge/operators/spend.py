@@ -51,7 +51,9 @@ def amount_anomalies(tx: DataFrame) -> DataFrame:
     """Transactions with an unusually high amount for the user (above
     Q3 + 1.5 IQR), a non-positive amount, or a defaulted id."""
     fences = user_quartiles(tx)
-    joined = tx.join(fences, "user_id", "left")
+    # Default ids have no quartiles; they pass around the join, where each would be one hot key.
+    default = F.col("user_id").isin(DEFAULTED_IDS)
+    joined = tx.filter(~default).join(fences, "user_id", "left").unionByName(tx.filter(default), allowMissingColumns=True)
     high = F.coalesce(F.col("amount") > F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),
                       F.lit(False))
     flagged = joined.select(

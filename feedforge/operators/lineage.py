@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.operators.enforce import enforce
@@ -45,3 +45,28 @@ def history_lineage(history: DataFrame, landing: DataFrame) -> DataFrame:
     with_source = traced.select(*HISTORY_COLUMNS, *[source[c].alias(c) for c in POSITION], "event_ts",
                                 status.alias("status"))
     return with_source.unionByName(untraced.withColumn("status", F.lit("no_id")), allowMissingColumns=True)
+
+
+def rebuilt_history(landing: DataFrame, history: DataFrame, structured_at: Column) -> DataFrame:
+    """The history as everything landed gives it: one row per accepted id, beside what ``history`` had.
+
+    ``curated_before`` is the earliest time at which the old history has the
+    id; a new row gets ``structured_at``.  ``status`` is ``added`` for an id
+    that is new, ``kept`` when an old row has the same values, else ``corrected``.
+    """
+    rows = message_sources(landing).filter("NOT source.rejected").select(
+        "raw_ref_id", *[F.col("source")[name].alias(name) for name in FIELDS])
+    old = history.filter("raw_ref_id IS NOT NULL")
+    first = old.groupBy("raw_ref_id").agg(F.min("structured_at").alias("curated_before"), F.lit(True).alias("_old"))
+    same = old.select("raw_ref_id", *FIELDS).distinct().withColumn("_same", F.lit(True))
+    status = F.when(F.col("_old").isNull(), "added").when(F.col("_same"), "kept").otherwise("corrected")
+    return rows.join(first, "raw_ref_id", "left").join(same, ["raw_ref_id", *FIELDS], "left").select(
+        "raw_ref_id", *FIELDS, F.coalesce("curated_before", structured_at.cast("timestamp")).alias("structured_at"),
+        "curated_before", status.alias("status"))
+
+
+def without_source(history: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """History rows, unchanged, whose id is null or not in the rebuilt history."""
+    rows = history.select(*HISTORY_COLUMNS)
+    lost = rows.filter("raw_ref_id IS NOT NULL").join(rebuilt.select("raw_ref_id"), "raw_ref_id", "left_anti")
+    return lost.unionByName(rows.filter("raw_ref_id IS NULL"))

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from feedforge.operators.audit import audit_batches, audit_with_model
 from feedforge.operators.audit import history_dedup as dedup_history
 from feedforge.operators.curate import CurationRun, curate, split_run
+from feedforge.operators.enforce import run_time
+from feedforge.operators.lineage import rebuilt_history, without_source
 from feedforge.schemas import HISTORY, LANDING, ORDER_DOC, QUARANTINE
-from feedforge.session import prepare_session, work_dir
+from feedforge.session import prepare_session, staged, work_dir
 from feedforge.sources.history import history_append, history_scan
+from feedforge.sources.lake import lake_folders, publish, read_lake, write_folder
 from feedforge.sources.snapshots import appended_files, current_paths, read_current, replace_dataset
 from feedforge.sources.tables import read_parquet, read_table, table_path
 
@@ -112,6 +115,30 @@ def history_dedup(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, target, HISTORY)
 
 
+def rebuild_history(spark: SparkSession, lake: str) -> DataFrame:
+    """Replace the lake's ``history`` by what its ``landing`` gives, setting aside rows without a valid source.
+
+    The new history and the rows set aside are published in one step.  Returns
+    the new rows with their status and the time of their former curation.
+    """
+    history = read_lake(spark, lake, "history", HISTORY)
+    rebuilt = staged(rebuilt_history(read_lake(spark, lake, "landing", LANDING), history, run_time()))
+    aside = write_folder(without_source(history, rebuilt), lake, "set_aside")
+    written = write_folder(rebuilt.select(*HISTORY.fieldNames()), lake, "history")
+    publish(spark, lake, {"history": [written],
+                          "set_aside": [*lake_folders(spark, lake).get("set_aside", []), aside]})
+    return rebuilt
+
+
+def history_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the stored history from everything landed, as a new table."""
+    prepare_session(spark)
+    lake = work_dir(spark, "history-rebuilt")
+    publish(spark, lake, {"landing": [table_path(root, "landed_messages")],
+                          "history": [table_path(root, "structured_history")]})
+    return rebuild_history(spark, lake)
+
+
 def history_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Write history as a headed CSV folder in two appends and read it back."""
     prepare_session(spark)

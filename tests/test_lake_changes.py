@@ -8,7 +8,7 @@ import json
 import pytest
 
 from feedforge.operators import sessions
-from feedforge.plans import cycle, graphs
+from feedforge.plans import cycle, graphs, stores
 from feedforge.schemas import EDGE, HISTORY, LANDING, QUARANTINE, VERTEX
 from feedforge.sources import lake as L
 from feedforge.sources.tables import read_table, table_path
@@ -149,3 +149,31 @@ def test_sessions_merge_into_both_tables_at_once(spark, sf_small, scratch, monke
     added = [v for v in L.read_lake(spark, scratch, "vertices", VERTEX).collect()
              if v.properties in ({"address": v.id}, {"hardware_id": v.id})]
     assert added
+
+
+@pytest.mark.parametrize("tables", ["sf_mid", "odd_dir"])
+def test_a_rebuilt_history_follows_its_sources(spark, request, tables):
+    sf = request.getfixturevalue(tables)
+    lake = cycle.stored_lake(spark, sf)
+    old = read_table(spark, sf, "structured_history").collect()
+    times, values = collections.defaultdict(list), collections.defaultdict(set)
+    for h in old:
+        times[h.raw_ref_id].append(h.structured_at)
+        values[h.raw_ref_id].add((h.user_id, h.merchant_id, h.amount))
+    expected = {}
+    for r in read_table(spark, sf, "landed_messages").collect():
+        reason, _, *found = enforce_row(r.source_topic, r.raw_payload)
+        if reason is None:
+            i = landed_id(r)
+            status = "added" if i not in times else "kept" if tuple(found) in values[i] else "corrected"
+            expected[i] = (*found, min(times[i]) if i in times else None, status)
+    rows = stores.rebuild_history(spark, lake).collect()
+    assert len(rows) == len(expected)
+    assert {r.raw_ref_id: (r.user_id, r.merchant_id, r.amount, r.curated_before, r.status) for r in rows} == expected
+    assert all(r.structured_at == r.curated_before for r in rows if r.status != "added")
+    aside = collections.Counter(map(tuple, stored(spark, lake, "set_aside", HISTORY)))
+    assert aside == collections.Counter(tuple(h) for h in old if h.raw_ref_id not in expected)
+
+    again = stores.rebuild_history(spark, lake).collect()
+    assert {tuple(r)[:5] for r in again} == {tuple(r)[:5] for r in rows} and {r.status for r in again} == {"kept"}
+    assert len(stored(spark, lake, "set_aside", HISTORY)) == sum(aside.values())

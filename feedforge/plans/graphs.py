@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedforge.operators import identity as ID
 from feedforge.operators import sessions as SE
 from feedforge.operators.audit import history_dedup
+from feedforge.operators.reviews import risk_distance as distance_to_risk
 from feedforge.schemas import EDGE, VERTEX
 from feedforge.session import prepare_session, work_dir
 from feedforge.sources.lake import lake_folders, publish, read_folders, write_folder
@@ -58,6 +59,12 @@ def cluster_risk(spark: SparkSession, root: str) -> DataFrame:
     return ID.cluster_risk(ID.identity_clusters(_t(spark, root, "graph_edges"), vertices), vertices)
 
 
+def risk_distance(spark: SparkSession, root: str) -> DataFrame:
+    """How many shared addresses or devices separate each customer from the nearest risky one."""
+    return distance_to_risk(_t(spark, root, "graph_edges"), _t(spark, root, "graph_vertices"),
+                            _t(spark, root, "risk_reviews"))
+
+
 def customer_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     return ID.customer_activity_profile(history_dedup(_t(spark, root, "structured_history")),
                                         _t(spark, root, "graph_vertices"))

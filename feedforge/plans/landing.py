@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.operators import enforce as E
 from feedforge.operators import fingerprint as FP
+from feedforge.operators.fields import payload_fields as fields_in
 from feedforge.operators.incremental import landing_projection as project_records
 from feedforge.operators.incremental import union_sources as union_frames
 from feedforge.session import prepare_session
@@ -76,3 +77,8 @@ def enforce_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_corrupt(spark: SparkSession, root: str) -> DataFrame:
     return E.reject_corrupt(_landing(spark, root))
+
+
+def payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that each topic's messages carry, with types, counts and landing times."""
+    return fields_in(_landing(spark, root))

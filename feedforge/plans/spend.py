@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.operators import spend as S
 from feedforge.operators.merchants import resolve_merchants
+from feedforge.operators.reviews import transaction_context as context_of
 from feedforge.operators.transactions import merchant_first_seen as first_seen
 from feedforge.operators.transactions import real_users, transactions
 from feedforge.session import prepare_session, staged
@@ -68,3 +69,8 @@ def merchant_first_seen(spark: SparkSession, root: str) -> DataFrame:
 def merchant_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction with one merchant identity across the feeds."""
     return resolve_merchants(_tx(spark, root), read_table(spark, root, "tx_requests"))
+
+
+def transaction_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction with what was known about its user when it happened."""
+    return context_of(staged(real_users(_tx(spark, root))), read_table(spark, root, "risk_reviews"))

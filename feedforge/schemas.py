@@ -136,6 +136,13 @@ EDGE = StructType([
     StructField("ts", TimestampType()),
 ])
 
+RISK_REVIEW = StructType([
+    StructField("review_id", LongType()),
+    StructField("customer_id", StringType()),
+    StructField("risk_score", DoubleType()),
+    StructField("reviewed_at", TimestampType()),
+])
+
 TABLES = {
     "landed_messages": LANDING,
     "feed_records": BROKER_RECORD,
@@ -146,4 +153,5 @@ TABLES = {
     "session_entries": SESSION_ENTRY,
     "graph_vertices": VERTEX,
     "graph_edges": EDGE,
+    "risk_reviews": RISK_REVIEW,
 }

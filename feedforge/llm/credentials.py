@@ -4,7 +4,8 @@ Three fixed patterns find assignments, access keys and hexadecimal strings.
 A token-efficiency test adds what no pattern names: ordinary words and
 identifiers compress to few tokens, random strings do not, so a string with
 few characters per token is suspicious.  Digests of the usual lengths,
-UUIDs and names made of plain words and numbers are left out.
+UUIDs and names made of plain words and numbers are left out.  A single long
+word in one case is left out only if it compresses better than random letters.
 """
 
 from __future__ import annotations
@@ -33,14 +34,16 @@ _DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0
 # Words or numbers joined by separators (snake_case, kebab-case, paths, dates), and dates with a time.
 _IDENTIFIER = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[-_/=+]+|\Z))+\Z"
                          r"|[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9]{2,6}Z?\Z")
+_LONG_WORD = re.compile(r"(?:[A-Z]?[a-z]{17,}|[A-Z]{18,})\Z")
 
 
-def find_secrets(text: str, encode, least_efficiency: float = 2.4) -> list[tuple[int, int, int]]:
+def find_secrets(text: str, encode, least_efficiency: float = 2.4,
+                 least_of_word: float = 1.9) -> list[tuple[int, int, int]]:
     """(start, kind's place in KINDS, end) of every secret, in that order.
 
     ``encode`` gives the tokens of a string.  A string counts as random when
-    it has fewer than ``least_efficiency`` characters per token and no
-    pattern's match overlaps it.
+    it has fewer than ``least_efficiency`` characters per token, or a long word in one
+    case fewer than ``least_of_word``, and no pattern's match overlaps it.
     """
     spans = []
     folded = text.lower()
@@ -49,12 +52,20 @@ def find_secrets(text: str, encode, least_efficiency: float = 2.4) -> list[tuple
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(spans)
+    known, passed, reach = sorted(spans), 0, 0
     for m in _LONG.finditer(text):
         string, start, end = m.group(), m.start(), m.end()
-        if any(a < end and start < b for a, _, b in known) or _DIGEST.match(string) or _IDENTIFIER.match(string):
+        while passed < len(known) and known[passed][0] < end:
+            reach = max(reach, known[passed][2])
+            passed += 1
+        if reach > start or _DIGEST.match(string):
             continue
-        if len(string) < least_efficiency * len(encode(string)):
+        least = least_efficiency
+        if _IDENTIFIER.match(string):
+            if not _LONG_WORD.match(string):
+                continue
+            least = least_of_word
+        if len(string) < least * len(encode(string)):
             spans.append((start, 3, end))
     return sorted(spans)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.llm import credentials, ngram_join, packing, toxicity
+from feedforge.llm.members import mark_members
 from feedforge.session import staged, work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -22,12 +23,6 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.filter("toxicity < 0.3").select(*COLUMNS)
 
 
-def _broadcast_if_small(ids: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """``ids`` for a join with texts: broadcast up to so many rows, else both sides are shuffled."""
-    ids = staged(ids)
-    return F.broadcast(ids) if ids.limit(rows + 1).count() <= rows else ids
-
-
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of the smallest id in each group that shares 80 % of its five-word shingles.
 
@@ -35,14 +30,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     without an id stay.
     """
     groups = ngram_join.jaccard_components(docs, words=5, percent=80)
-    copies = _broadcast_if_small(groups.filter("component_id <> doc_id").select("doc_id").distinct())
-    left = docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
-    repeated = _broadcast_if_small(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"))
-                                   .filter("_n > 1 AND doc_id IS NOT NULL"))
-    once = left.join(repeated, "doc_id", "left_anti")
-    first = left.join(repeated.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id") \
-        .agg(F.min(F.struct(*COLUMNS)).alias("_row")).select("_row.*")
-    return once.unionByName(first)
+    copies = groups.filter("component_id <> doc_id").select("doc_id", F.lit(True).alias("copy")).distinct()
+    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id", F.lit(False).alias("copy"))
+    ids = staged(copies.union(repeated))
+    marked = mark_members(docs.select(*COLUMNS), ids, "doc_id", "_marked")
+    first = (marked.filter("_marked").join(ids.filter("copy"), "doc_id", "left_anti")
+             .groupBy("doc_id").agg(F.min(F.struct(*COLUMNS)).alias("_row")).select("_row.*"))
+    return marked.filter("NOT _marked").select(*COLUMNS).unionByName(first)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from feedforge.operators.enforce import accepted, enforce
 from feedforge.operators.transactions import POSITION, TX_COLUMNS, real_users
 from feedforge.schemas import LANDING
 from feedforge.sources.snapshots import committed_versions
-from feedforge.streaming.common import batch_ids, read_batches, write_batch
+from feedforge.streaming.common import batch_ids, bounded, read_batches, write_batch
 
 WINDOW = "10 minutes"
 SESSION_GAP = "30 minutes"
@@ -32,11 +32,8 @@ USER_TIMES = "user_id STRING, event_ts TIMESTAMP, tx_count BIGINT, amount_total
 
 
 def landing_stream(spark: SparkSession, landing_path: str, max_files: int | None = None) -> DataFrame:
-    """The landing folder as a stream."""
-    reader = spark.readStream.schema(LANDING)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(landing_path)
+    """The landing folder as a stream, in micro-batches of so many files or about 128 MB."""
+    return bounded(spark.readStream.schema(LANDING), 128 << 20, max_files).parquet(landing_path)
 
 
 def position_copies(landing: DataFrame) -> DataFrame:

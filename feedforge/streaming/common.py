@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from feedforge.sources.snapshots import folder_names
@@ -53,6 +53,17 @@ def read_batches(spark: SparkSession, out: str, schema: StructType, after: int =
     return rows.join(newest, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
+def bounded(reader: DataStreamReader, size: int, max_files: int | None = None) -> DataStreamReader:
+    """Micro-batches of at most ``max_files`` new files or, without that, of about ``size`` bytes.
+
+    What one task reads and holds then depends on the size of a micro-batch,
+    not on how much has landed since the last run.
+    """
+    if max_files:
+        return reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.option("maxBytesPerTrigger", str(size))
+
+
 def run(query_builder: Callable[[], StreamingQuery], spark: SparkSession | None = None,
         state_partitions: int | None = None) -> None:
     """Start a query and wait until it has processed everything available.

@@ -20,7 +20,7 @@ from feedforge.sources.tables import read_parquet, read_table
 from feedforge.sources.topics import topic_source
 from feedforge.streaming import aggregates as AG
 from feedforge.streaming import curate
-from feedforge.streaming.common import read_batches, run, write_batch
+from feedforge.streaming.common import batch_ids, bounded, read_batches, run, write_batch
 from feedforge.streaming.curate import curated_rows, quarantined_rows, start_curation
 from feedforge.streaming.land import start_landing
 from feedforge.streaming.screen import known_pairs, start_screening
@@ -241,3 +241,27 @@ def test_upkeep_in_rounds_gives_the_totals_of_everything(spark, data_root, table
         landed, ["source_topic", "source_partition", "source_offset"], "left_anti")
     expected = S.merchant_totals(transactions(landed.unionByName(pending)))
     assert_same(rows_of_spark(upkeep.lake_upkeep(spark, folder)), rows_of_spark(expected))
+
+
+def test_a_large_backlog_is_taken_in_bounded_parts(spark, sf_small, scratch, monkeypatch):
+    """However much has landed, a micro-batch takes so many bytes of files; the results are the same."""
+    landing = read_table(spark, sf_small, "landed_messages")
+    landing.repartition(3).write.parquet(f"{scratch}/in")
+    sizes = []
+
+    def small(reader, size, max_files=None):
+        sizes.append(size)
+        return bounded(reader, 1000, max_files)
+
+    monkeypatch.setattr(AG, "bounded", small)
+    monkeypatch.setattr(curate, "bounded", small)
+    stream = AG.landing_stream(spark, f"{scratch}/in")
+    run(lambda: AG.start_velocity(stream, f"{scratch}/v", f"{scratch}/vck"))
+    run(lambda: start_curation(spark, f"{scratch}/in", landing.sparkSession.createDataFrame([], HISTORY),
+                               f"{scratch}/c", f"{scratch}/cck"))
+    assert sizes == [128 << 20, 512 << 20]
+    assert len(batch_ids(spark, f"{scratch}/v")) == len(batch_ids(spark, f"{scratch}/c")) == 3
+    counted = AG.current_totals(spark, f"{scratch}/v", StructType.fromDDL(VELOCITY_COLUMNS))
+    assert counted.agg(F.sum("tx_count")).first()[0] == real_users(transactions(landing)).count()
+    handled = curated_rows(spark, f"{scratch}/c").count() + quarantined_rows(spark, f"{scratch}/c").count()
+    assert handled == landing.distinct().count()

@@ -28,6 +28,7 @@ from feedforge.streaming.common import batch_ids, bounded, read_batches, write_b
 
 WINDOW = "10 minutes"
 SESSION_GAP = "30 minutes"
+ROWS_PER_TASK = 1_000_000
 USER_TIMES = "user_id STRING, event_ts TIMESTAMP, tx_count BIGINT, amount_total DECIMAL(38,2)"
 
 
@@ -105,11 +106,17 @@ def _merged(spark: SparkSession, out: str, schema: StructType) -> tuple[int, Dat
     return int(versions[-1][1:]), spark.read.schema(schema).parquet(f"{out}/{MERGED}/{versions[-1]}")
 
 
+def _spread(rows: DataFrame, keys: list[str], most: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` dealt out by ``keys`` so that a task adds up about ``most`` of them, however many there are."""
+    tasks = -(-rows.count() // most)
+    return rows.repartition(tasks, *keys) if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
+
+
 def _totals(spark: SparkSession, out: str, schema: StructType, until: int | None = None) -> DataFrame:
     *keys, count, total = schema.fieldNames()
     last, merged = _merged(spark, out, schema)
     changes = read_batches(spark, out, schema, last, until).select(*schema.fieldNames())
-    return merged.unionByName(changes).groupBy(*keys).agg(
+    return _spread(merged.unionByName(changes), keys).groupBy(*keys).agg(
         F.sum(count).alias(count), F.sum(total).cast(CENTS).alias(total))
 
 

@@ -265,3 +265,10 @@ def test_a_large_backlog_is_taken_in_bounded_parts(spark, sf_small, scratch, mon
     assert counted.agg(F.sum("tx_count")).first()[0] == real_users(transactions(landing)).count()
     handled = curated_rows(spark, f"{scratch}/c").count() + quarantined_rows(spark, f"{scratch}/c").count()
     assert handled == landing.distinct().count()
+
+
+def test_many_changes_are_added_up_by_more_tasks(spark):
+    rows = spark.range(1000).select((F.col("id") % 100).alias("key"))
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert AG._spread(rows, ["key"], 500 // few).rdd.getNumPartitions() > few
+    assert AG._spread(rows, ["key"]) is rows

@@ -272,3 +272,13 @@ def test_many_changes_are_added_up_by_more_tasks(spark):
     few = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert AG._spread(rows, ["key"], 500 // few).rdd.getNumPartitions() > few
     assert AG._spread(rows, ["key"]) is rows
+
+
+def test_sessions_are_the_same_from_many_tasks(spark, scratch, monkeypatch):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(user, start + dt.timedelta(minutes=m), 1, Decimal("1.50")) for user in "abc" for m in (0, 20, 50, 81)]
+    write_batch(spark.createDataFrame(rows, AG.USER_TIMES), f"{scratch}/out", 0)
+    spread = AG._spread
+    monkeypatch.setattr(AG, "_spread", lambda rows, keys: spread(rows, keys, 1))
+    got = sorted((r.user_id, r.tx_count, r.amount_total) for r in AG.current_sessions(spark, f"{scratch}/out").collect())
+    assert got == [(user, n, n * Decimal("1.50")) for user in "abc" for n in (1, 3)]

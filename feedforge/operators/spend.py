@@ -7,7 +7,7 @@ which gather unrelated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions.money import cents, sum_cents
@@ -70,28 +70,37 @@ def trailing_hour(tx: DataFrame, key: str) -> DataFrame:
     """Count and exact total of the same ``key``'s transactions in the trailing hour.
 
     The trailing hour of a row in hour bucket ``h`` lies within buckets
-    ``h-1`` and ``h``.  Every row therefore joins its own bucket and, as
-    context only, the next one; a range frame inside each (key, bucket)
-    group then sees exactly the rows it needs, both bounds and ties
-    included.  Groups hold at most two hours of one key, so a very active
+    ``h-1`` and ``h``.  Every row therefore enters its own bucket, and leaves
+    the next one as soon as an hour has passed.  Each total is what the bucket
+    began with plus what entered and minus what left: running sums, whose cost
+    grows with the rows and not with how many share an hour.  Both bounds and
+    ties are included.  Groups hold at most two hours of one key, so a very active
     user or merchant is spread over many tasks instead of one.  The two roles
     come from one generator, so the input is read once.
     """
     micros = F.unix_micros(F.col("event_ts"))
     bucket = F.floor(micros / F.lit(HOUR_MICROS))
-    roles = F.array(F.struct(bucket.alias("_b"), F.lit(True).alias("_own")),
-                    F.struct((bucket + 1).alias("_b"), F.lit(False).alias("_own")))
-    both = tx.select(*POSITION, key, "event_ts", "amount", micros.alias("_t"), F.inline(roles))
-    w = (Window.partitionBy(key, "_b").orderBy("_t")
-         .rangeBetween(-HOUR_MICROS, Window.currentRow))
+    roles = F.array(F.struct(bucket.alias("_b"), micros.alias("_t"), F.lit(True).alias("_own")),
+                    F.struct((bucket + 1).alias("_b"), (micros + HOUR_MICROS + 1).alias("_t"), F.lit(False).alias("_own")))
+    both = tx.select(*POSITION, key, "event_ts", cents(F.col("amount")).alias("_cents"), F.inline(roles))
+    by_time = Window.partitionBy(key, "_b").orderBy("_t")
+    so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_time.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def trailing(value: Column) -> Column:
+        moved = F.when(F.col("_own"), value).otherwise(-value)
+        return (F.coalesce(F.sum(F.when(~F.col("_own"), value)).over(whole), F.lit(0))
+                + F.coalesce(F.sum(moved).over(so_far), F.lit(0)))
+
     counted = both.select(
         *POSITION, key, "event_ts", "_own",
-        F.count(F.lit(1)).over(w).alias("tx_count_1h"),
-        F.sum(cents(F.col("amount"))).over(w).alias("amount_1h"),
+        trailing(F.lit(1)).alias("tx_count_1h"),
+        trailing(F.col("_cents").isNotNull().cast("int")).alias("_known"),
+        trailing(F.col("_cents")).alias("_total"),
     )
     return counted.filter("_own").select(
         *POSITION, key, "event_ts", "tx_count_1h",
-        F.col("amount_1h").cast("decimal(38,2)").alias("amount_1h"))
+        F.when(F.col("_known") > 0, F.col("_total")).cast("decimal(38,2)").alias("amount_1h"))
 
 
 def user_velocity(tx: DataFrame, threshold: int = 3) -> DataFrame:

@@ -8,7 +8,9 @@ import decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from feedforge.operators import spend as operators
 from feedforge.plans import feeds, landing, spend
 from feedforge.schemas import LANDING
 from feedforge.sources.tables import read_table
@@ -213,3 +215,18 @@ def test_topic_hourly_volume(spark, case):
 
 def test_landing_schema_is_declared(spark, sf_mid):
     assert landing.landing_scan(spark, sf_mid).schema == LANDING
+
+
+def test_a_busy_hour_costs_one_step_a_row(spark):
+    """Two transactions a tick for two hours: running sums, where each row once added up its whole hour."""
+    start, tick = 1_700_000_000_000_000, 100_000
+    rows = spark.range(144_000).select(
+        F.lit("t").alias("source_topic"), F.lit(0).alias("source_partition"), F.col("id").alias("source_offset"),
+        F.lit("m").alias("merchant_id"), F.lit("u").alias("user_id"), F.lit(0.01).alias("amount"),
+        F.timestamp_micros(start + F.floor(F.col("id") / 2) * tick).alias("event_ts"))
+    for counted in (operators.merchant_velocity(rows),):
+        plan = counted._jdf.queryExecution().optimizedPlan().toString()
+        assert "unboundedpreceding" in plan and "-3600000000" not in plan
+        hour = F.least(F.floor(F.col("source_offset") / 2) + 1, F.lit(36_001)) * 2  # both ends of the hour count
+        assert counted.filter((F.col("tx_count_1h") != hour) | (F.col("amount_1h") * 100 != hour)).isEmpty()
+        assert counted.count() == 144_000

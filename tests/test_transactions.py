@@ -224,7 +224,7 @@ def test_a_busy_hour_costs_one_step_a_row(spark):
         F.lit("t").alias("source_topic"), F.lit(0).alias("source_partition"), F.col("id").alias("source_offset"),
         F.lit("m").alias("merchant_id"), F.lit("u").alias("user_id"), F.lit(0.01).alias("amount"),
         F.timestamp_micros(start + F.floor(F.col("id") / 2) * tick).alias("event_ts"))
-    for counted in (operators.merchant_velocity(rows),):
+    for counted in (operators.merchant_velocity(rows), operators.user_velocity(rows)):
         plan = counted._jdf.queryExecution().optimizedPlan().toString()
         assert "unboundedpreceding" in plan and "-3600000000" not in plan
         hour = F.least(F.floor(F.col("source_offset") / 2) + 1, F.lit(36_001)) * 2  # both ends of the hour count

@@ -85,11 +85,11 @@ def topic_report(landing: DataFrame, landed: DataFrame, run: DataFrame) -> DataF
                     F.coalesce("total_amount", F.lit(0).cast(CENTS)).alias("total_amount")))
 
 
-def stored_lake(spark: SparkSession, root: str) -> str:
+def stored_lake(spark: SparkSession, data_dir: str) -> str:
     """A new lake whose landing and history start with the stored tables, read where they lie."""
     lake = work_dir(spark, "lake")
-    publish(spark, lake, {"landing": [table_path(root, "landed_messages")],
-                          "history": [table_path(root, "structured_history")]})
+    publish(spark, lake, {"landing": [table_path(data_dir, "landed_messages")],
+                          "history": [table_path(data_dir, "structured_history")]})
     return lake
 
 

@@ -106,17 +106,30 @@ def _merged(spark: SparkSession, out: str, schema: StructType) -> tuple[int, Dat
     return int(versions[-1][1:]), spark.read.schema(schema).parquet(f"{out}/{MERGED}/{versions[-1]}")
 
 
+def _tasks(rows: DataFrame, most: int = ROWS_PER_TASK) -> int:
+    """How many tasks take ``rows`` at about ``most`` each: 1, or no fewer than the session's shuffle partitions."""
+    needed = -(-rows.count() // most)
+    return max(needed, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if needed > 1 else 1
+
+
+def _dealt(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
+
+
 def _spread(rows: DataFrame, keys: list[str], most: int = ROWS_PER_TASK) -> DataFrame:
     """``rows`` dealt out by ``keys`` so that a task adds up about ``most`` of them, however many there are."""
-    tasks = -(-rows.count() // most)
-    return rows.repartition(tasks, *keys) if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
+    return _dealt(rows, _tasks(rows, most), *keys)
+
+
+def _changes(spark: SparkSession, out: str, schema: StructType, until: int | None = None) -> DataFrame:
+    """The merged totals and the changes written since."""
+    last, merged = _merged(spark, out, schema)
+    return merged.unionByName(read_batches(spark, out, schema, last, until).select(*schema.fieldNames()))
 
 
 def _totals(spark: SparkSession, out: str, schema: StructType, until: int | None = None) -> DataFrame:
     *keys, count, total = schema.fieldNames()
-    last, merged = _merged(spark, out, schema)
-    changes = read_batches(spark, out, schema, last, until).select(*schema.fieldNames())
-    return _spread(merged.unionByName(changes), keys).groupBy(*keys).agg(
+    return _spread(_changes(spark, out, schema, until), keys).groupBy(*keys).agg(
         F.sum(count).alias(count), F.sum(total).cast(CENTS).alias(total))
 
 
@@ -147,12 +160,15 @@ def current_sessions(spark: SparkSession, out: str) -> DataFrame:
     """Activity sessions: a user's transactions with gaps of at most thirty minutes.
 
     No gap inside a half-hour bin can end a session, so only a user's bins
-    are put in order, never the single transactions.
+    are put in order, never the single transactions.  There are no more bins
+    than changes, whose number decides how many tasks share the users.
     """
-    times = current_totals(spark, out, StructType.fromDDL(USER_TIMES))
+    schema = StructType.fromDDL(USER_TIMES)
+    times = current_totals(spark, out, schema)
     bins = times.groupBy("user_id", F.window("event_ts", SESSION_GAP)).agg(
         F.min("event_ts").alias("first"), F.max("event_ts").alias("last"),
         F.sum("tx_count").alias("tx_count"), F.sum("amount_total").alias("amount_total"))
+    bins = _dealt(bins, _tasks(_changes(spark, out, schema)), "user_id")
     by_time = Window.partitionBy("user_id").orderBy("first")
     gap = F.expr(f"INTERVAL {SESSION_GAP}")
     begins = F.when(F.col("first") > F.lag("last").over(by_time) + gap, 1).otherwise(0)

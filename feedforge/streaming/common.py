@@ -41,7 +41,11 @@ def batch_ids(spark: SparkSession, out: str) -> list[int]:
 
 def read_batches(spark: SparkSession, out: str, schema: StructType, after: int = -1,
                  until: int | None = None) -> DataFrame:
-    """Rows of the newest attempt of every batch, or of those after ``after`` up to ``until``."""
+    """Rows of the newest attempt of every batch, or of those after ``after`` up to ``until``.
+
+    The newest attempts, one row a batch, go to every task, so that the rows of a
+    batch stay spread as they were written.
+    """
     full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType()),
                                        StructField(ATTEMPT_COLUMN, StringType())])
     wanted = [f"{out.rstrip('/')}/{BATCH_COLUMN}={n}" for n in batch_ids(spark, out)
@@ -50,7 +54,7 @@ def read_batches(spark: SparkSession, out: str, schema: StructType, after: int =
         return spark.createDataFrame([], full).drop(ATTEMPT_COLUMN)
     rows = spark.read.schema(full).option("basePath", out).parquet(*wanted)
     newest = rows.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    return rows.join(newest, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
+    return rows.join(F.broadcast(newest), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
 def bounded(reader: DataStreamReader, size: int, max_files: int | None = None) -> DataStreamReader:

@@ -16,7 +16,7 @@ from feedforge.operators.incremental import landing_projection
 from feedforge.operators.transactions import real_users, transactions
 from feedforge.plans import upkeep
 from feedforge.schemas import HISTORY, LANDING
-from feedforge.sources.tables import read_parquet, read_table
+from feedforge.sources.tables import read_parquet, read_table, stream_path
 from feedforge.sources.topics import topic_source
 from feedforge.streaming import aggregates as AG
 from feedforge.streaming import curate
@@ -282,3 +282,25 @@ def test_sessions_are_the_same_from_many_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(AG, "_spread", lambda rows, keys: spread(rows, keys, 1))
     got = sorted((r.user_id, r.tx_count, r.amount_total) for r in AG.current_sessions(spark, f"{scratch}/out").collect())
     assert got == [(user, n, n * Decimal("1.50")) for user in "abc" for n in (1, 3)]
+
+
+def test_a_batch_stays_spread_when_it_is_read(spark, scratch):
+    """However large a batch looks, picking its newest attempt moves none of its rows between tasks."""
+    rows = spark.createDataFrame([(u, dt.datetime(2024, 1, 1), 1, Decimal("1.50")) for u in "abcd"], AG.USER_TIMES)
+    write_batch(rows.repartition(4), f"{scratch}/out", 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = read_batches(spark, f"{scratch}/out", StructType.fromDDL(AG.USER_TIMES))
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert read.count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_streams_keep_their_state_on_disk(spark, sf_small, scratch):
+    stream = AG.landing_stream(spark, stream_path(spark, f"{sf_small}/landed_messages.parquet"))
+    run(lambda: AG.start_user_sessions(stream, f"{scratch}/out", f"{scratch}/ck"))
+    kept = {name.rsplit(".", 1)[-1] for _, _, names in os.walk(f"{scratch}/ck/state") for name in names}
+    assert "changelog" in kept and "delta" not in kept

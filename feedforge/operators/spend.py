@@ -16,6 +16,7 @@ from feedforge.operators.transactions import DEFAULTED_IDS, POSITION
 from feedforge.session import staged
 
 HOUR_MICROS = 3_600_000_000
+GROUP_MICROS = 6 * HOUR_MICROS
 
 
 def merchant_totals(tx: DataFrame) -> DataFrame:
@@ -69,36 +70,31 @@ def amount_anomalies(tx: DataFrame) -> DataFrame:
 def trailing_hour(tx: DataFrame, key: str) -> DataFrame:
     """Count and exact total of the same ``key``'s transactions in the trailing hour.
 
-    The trailing hour of a row in hour bucket ``h`` lies within buckets
-    ``h-1`` and ``h``.  Every row therefore enters its own bucket, and leaves
-    the next one as soon as an hour has passed.  Each total is what the bucket
-    began with plus what entered and minus what left: running sums, whose cost
-    grows with the rows and not with how many share an hour.  Both bounds and
-    ties are included.  Groups hold at most two hours of one key, so a very active
-    user or merchant is spread over many tasks instead of one.  The two roles
-    come from one generator, so the input is read once.
+    Each is the running sum up to the row less the running sum up to just over
+    an hour before it.  Both only ever move forward, so the cost grows with the
+    rows and not with how many share an hour.  Both bounds and ties are included.
+    Groups hold one key's rows of a few hours, so a very active user or merchant
+    is spread over many tasks instead of one.  Only the rows of a group's last
+    hour enter the next group too, where they count for the rows that follow.
     """
-    micros = F.unix_micros(F.col("event_ts"))
-    bucket = F.floor(micros / F.lit(HOUR_MICROS))
-    roles = F.array(F.struct(bucket.alias("_b"), micros.alias("_t"), F.lit(True).alias("_own")),
-                    F.struct((bucket + 1).alias("_b"), (micros + HOUR_MICROS + 1).alias("_t"), F.lit(False).alias("_own")))
-    both = tx.select(*POSITION, key, "event_ts", cents(F.col("amount")).alias("_cents"), F.inline(roles))
-    by_time = Window.partitionBy(key, "_b").orderBy("_t")
+    time = F.unix_micros(F.col("event_ts"))
+    group, next_hour = (t - F.pmod(t, F.lit(GROUP_MICROS)) for t in (time, time + HOUR_MICROS))
+    grouped = tx.select(*POSITION, key, "event_ts", cents(F.col("amount")).alias("_cents"), time.alias("_t"),
+                        group.alias("_own"), F.explode(F.array_distinct(F.array(group, next_hour))).alias("_group"))
+    by_time = Window.partitionBy(key, "_group").orderBy("_t")
     so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = by_time.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def trailing(value: Column) -> Column:
-        moved = F.when(F.col("_own"), value).otherwise(-value)
-        return (F.coalesce(F.sum(F.when(~F.col("_own"), value)).over(whole), F.lit(0))
-                + F.coalesce(F.sum(moved).over(so_far), F.lit(0)))
-
-    counted = both.select(
-        *POSITION, key, "event_ts", "_own",
-        trailing(F.lit(1)).alias("tx_count_1h"),
-        trailing(F.col("_cents").isNotNull().cast("int")).alias("_known"),
-        trailing(F.col("_cents")).alias("_total"),
+    over_an_hour_ago = by_time.rangeBetween(Window.unboundedPreceding, -HOUR_MICROS - 1)
+
+    def trailing(total: Column) -> Column:
+        return F.coalesce(total.over(so_far), F.lit(0)) - F.coalesce(total.over(over_an_hour_ago), F.lit(0))
+
+    counted = grouped.select(
+        *POSITION, key, "event_ts", "_own", "_group",
+        trailing(F.count(F.lit(1))).alias("tx_count_1h"),
+        trailing(F.count("_cents")).alias("_known"),
+        trailing(F.sum("_cents")).alias("_total"),
     )
-    return counted.filter("_own").select(
+    return counted.filter(F.col("_own") == F.col("_group")).select(
         *POSITION, key, "event_ts", "tx_count_1h",
         F.when(F.col("_known") > 0, F.col("_total")).cast("decimal(38,2)").alias("amount_1h"))
 

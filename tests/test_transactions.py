@@ -230,3 +230,16 @@ def test_a_busy_hour_costs_one_step_a_row(spark):
         hour = F.least(F.floor(F.col("source_offset") / 2) + 1, F.lit(36_001)) * 2  # both ends of the hour count
         assert counted.filter((F.col("tx_count_1h") != hour) | (F.col("amount_1h") * 100 != hour)).isEmpty()
         assert counted.count() == 144_000
+
+
+def test_the_trailing_hour_reaches_back_across_groups(spark):
+    """Every half hour for two days: three in the hour, both ends counted; no pass over a whole group for its total."""
+    start = 1_700_006_400_000_000  # midnight
+    rows = spark.range(96).select(
+        F.lit("t").alias("source_topic"), F.lit(0).alias("source_partition"), F.col("id").alias("source_offset"),
+        F.lit("u").alias("user_id"), F.lit(0.01).alias("amount"),
+        F.timestamp_micros(start + F.col("id") * 1_800_000_000).alias("event_ts"))
+    counted = operators.user_velocity(rows)
+    assert "unboundedfollowing" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.source_offset: (r.tx_count_1h, r.amount_1h * 100) for r in counted.collect()}
+    assert got == {n: (min(n + 1, 3),) * 2 for n in range(96)}
